@@ -88,13 +88,16 @@ def _rank_lookup(df: DataFrame, r: Rank, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     cuts = values.select(F.col(_V).cast("double").alias("_d")).approxQuantile(
         "_d", probs, 1.0 / (4 * buckets)
-    )
+    ) if probs else []
     splits = [float("-inf")] + sorted({c for c in cuts if c == c and abs(c) != float("inf")}) + [
         float("inf")
     ]
-    bucketed = Bucketizer(
-        splits=splits, inputCol="_d", outputCol=_B, handleInvalid="keep"
-    ).transform(values.withColumn("_d", F.col(_V).cast("double"))).drop("_d")
+    if len(splits) > 2:
+        bucketed = Bucketizer(
+            splits=splits, inputCol="_d", outputCol=_B, handleInvalid="keep"
+        ).transform(values.withColumn("_d", F.col(_V).cast("double"))).drop("_d")
+    else:
+        bucketed = values.withColumn(_B, F.lit(0.0))
     local = bucketed.withColumn(
         "_rank_local",
         F.dense_rank().over(

@@ -70,3 +70,25 @@ def star_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = landing(spark, tables_dir)
     warehouse.refresh_warehouse(spark, source, root)
     return warehouse.integrity_report(spark, source, root)
+
+
+def streaming_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the late batch into a fresh landing table; the rows it appended."""
+    from starmart.streaming import landing as stream
+
+    root = new_root(spark, "stream")
+    source = stream.read_batches(spark, table_path(tables_dir, LATE))
+    stream.ingest_stream(source, f"{root}/landing", f"{root}/progress")
+    return spark.read.parquet(f"{root}/landing").select(*stream.landing_rows(source).columns)
+
+
+def streaming_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the first batch, stream the late one in, keep the marts current; sales_by_time."""
+    from starmart.streaming import landing as stream
+
+    root = new_root(spark, "warehouse")
+    source = stream.read_batches(spark, table_path(tables_dir, LATE))
+    stream.refresh_marts_stream(
+        source, landing(spark, tables_dir), root, f"{root}/streamed_landing", f"{root}/progress"
+    )
+    return spark.read.parquet(f"{root}/sales_by_time")

@@ -96,3 +96,12 @@ def csv_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_root(spark, "landing")
     load_csv_exports(spark, read_table(spark, tables_dir, LINES_TABLE), root)
     return read_landing(spark, table_location(root, LANDING)).select(*LANDING_COLUMNS)
+
+
+def csv_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: records read, malformed records and whether the file was loaded."""
+    root = new_root(spark, "landing")
+    load_csv_exports(spark, read_table(spark, tables_dir, LINES_TABLE), root)
+    return spark.read.parquet(table_location(root, LOAD_REPORT)).select(
+        "file_name", "file_order", "records", "bad_records", "loaded"
+    )

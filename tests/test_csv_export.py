@@ -191,3 +191,13 @@ def test_load_appends_each_file_once(spark, tmp_path):
     loading.load_csv_exports(spark, later, root)
     ids = spark.read.parquet(f"{root}/landing").agg(F.max("raw_id"), F.count("*")).first()
     assert ids[0] == ids[1] == len(ordered) + 1
+
+
+def test_load_report_names_each_file(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    loading.load_csv_exports(spark, lines_frame(spark, built_lines()), root)
+    report = {r.file_name: r for r in spark.read.parquet(f"{root}/load_report").collect()}
+    assert sorted(report) == ["a.csv", "b.csv", "c.csv", "d.csv"]
+    assert [n for n, r in sorted(report.items()) if r.loaded] == ["a.csv", "d.csv"]
+    assert report["a.csv"].records == 5 and report["a.csv"].bad_records == 0
+    assert report["b.csv"].bad_records == 1

@@ -11,6 +11,11 @@ distinct values in the buckets before it (a table with one row per bucket).
 The ranks are then joined back by value, so a value shared by many rows is
 ranked once. The input is checkpointed first, so the quantile pass and the
 final join read the same stored rows instead of recomputing the aggregate.
+
+The cut points of every ranked column come from one quantile pass over the
+rows. Quantiles of rows bound each bucket to about rows / buckets rows, so
+also to that many distinct values. The cut points only balance the work: the
+ranks are exact whatever they are.
 """
 
 from __future__ import annotations
@@ -72,23 +77,32 @@ def with_dense_ranks(df: DataFrame, ranks: list[Rank], *, buckets: int | None =
     shared_dir(df.sparkSession)
     n = _bucket_count(df) if buckets is None else buckets
     base = df.checkpoint(eager=True)
+    cuts = _cut_points(base, list(dict.fromkeys(r.value for r in ranks)), n)
     out = base
     for r in ranks:
         out = out.join(
-            _rank_lookup(base, r, n), out[r.value].eqNullSafe(F.col(_V)), "left"
+            _rank_lookup(base, r, cuts[r.value]), out[r.value].eqNullSafe(F.col(_V)), "left"
         ).drop(_V)
     return out
 
 
-def _rank_lookup(df: DataFrame, r: Rank, buckets: int) -> DataFrame:
+def _cut_points(df: DataFrame, columns: list[str], buckets: int) -> dict[str, list[float]]:
+    """Approximate row quantiles of each column as doubles, all in one pass (NULLs ignored)."""
+    probs = [i / buckets for i in range(1, buckets)]
+    if not probs:
+        return {c: [] for c in columns}
+    doubles = df.select(*[F.col(c).cast("double").alias(f"_d{i}") for i, c in enumerate(columns)])
+    found = doubles.approxQuantile(
+        [f"_d{i}" for i in range(len(columns))], probs, 1.0 / (4 * buckets)
+    )
+    return {c: cuts or [] for c, cuts in zip(columns, found)}
+
+
+def _rank_lookup(df: DataFrame, r: Rank, cuts: list[float]) -> DataFrame:
     """(value, rank) for every distinct value of ``r.value``, NULL included."""
     from pyspark.ml.feature import Bucketizer
 
     values = df.select(F.col(r.value).alias(_V)).where(F.col(_V).isNotNull()).distinct()
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = values.select(F.col(_V).cast("double").alias("_d")).approxQuantile(
-        "_d", probs, 1.0 / (4 * buckets)
-    ) if probs else []
     splits = [float("-inf")] + sorted({c for c in cuts if c == c and abs(c) != float("inf")}) + [
         float("inf")
     ]

@@ -31,3 +31,17 @@ def test_rank_of_empty_and_all_null(spark):
     nulls = spark.createDataFrame([(1, None), (2, None)], "id int, v long")
     got = with_dense_ranks(nulls, [Rank("v", "r", False, True)], buckets=4)
     assert {r.r for r in got.collect()} == {1}
+
+
+def test_several_ranks_share_one_quantile_pass(spark):
+    rnd = random.Random(11)
+    # Made-up rows: one column with ties and NULLs, one column that is all NULL.
+    rows = [(i, rnd.choice([None, 3, 3, 7]) if i % 5 == 0 else rnd.randint(0, 90), None)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, v long, e double")
+    ranks = [Rank("v", "v_desc"), Rank("v", "v_asc", False, True), Rank("e", "e_rank")]
+    got = {r.id: r for r in with_dense_ranks(df, ranks, buckets=6).collect()}
+    for r in ranks:
+        want = with_dense_rank(df, r.value, "w", descending=r.descending, nulls_first=r.nulls_first)
+        for row in want.select("id", "w").collect():
+            assert got[row.id][r.name] == row.w

@@ -99,19 +99,29 @@ def _cut_points(df: DataFrame, columns: list[str], buckets: int) -> dict[str, li
 
 
 def _rank_lookup(df: DataFrame, r: Rank, cuts: list[float]) -> DataFrame:
-    """(value, rank) for every distinct value of ``r.value``, NULL included."""
+    """(value, rank) for every distinct value of ``r.value``, NULL included.
+
+    NULL is a bucket of its own, placed first or last in rank order, so the
+    per-bucket offsets also give NULL its rank and shift the others after it.
+    """
     from pyspark.ml.feature import Bucketizer
 
-    values = df.select(F.col(r.value).alias(_V)).where(F.col(_V).isNotNull()).distinct()
+    values = df.select(F.col(r.value).alias(_V)).distinct()
     splits = [float("-inf")] + sorted({c for c in cuts if c == c and abs(c) != float("inf")}) + [
         float("inf")
     ]
     if len(splits) > 2:
         bucketed = Bucketizer(
             splits=splits, inputCol="_d", outputCol=_B, handleInvalid="keep"
-        ).transform(values.withColumn("_d", F.col(_V).cast("double"))).drop("_d")
+        ).transform(values.withColumn("_d", F.coalesce(F.col(_V).cast("double"), F.lit(0.0))))
+        bucketed = bucketed.drop("_d")
     else:
         bucketed = values.withColumn(_B, F.lit(0.0))
+    # Buckets are numbered 0 .. len(splits) - 1; NULL takes one past either end.
+    null_bucket = float(len(splits)) if r.descending == r.nulls_first else -1.0
+    bucketed = bucketed.withColumn(
+        _B, F.when(F.col(_V).isNull(), F.lit(null_bucket)).otherwise(F.col(_B))
+    )
     local = bucketed.withColumn(
         "_rank_local",
         F.dense_rank().over(
@@ -134,21 +144,6 @@ def _rank_lookup(df: DataFrame, r: Rank, cuts: list[float]) -> DataFrame:
             ),
         )
     )
-    stats = df.agg(
-        F.count_distinct(F.col(r.value)).alias("_rank_distinct"),
-        F.max(F.col(r.value).isNull().cast("int")).alias("_rank_has_null"),
-    )
-    shift = F.coalesce(F.col("_rank_has_null"), F.lit(0)) if r.nulls_first else F.lit(0)
-    ranked = (
-        local.join(F.broadcast(offsets.select(_B, "_rank_offset")), _B)
-        .crossJoin(F.broadcast(stats))
-        .select(
-            _V, (F.col("_rank_offset") + F.col("_rank_local") + shift).cast("int").alias(r.name)
-        )
-    )
-    null_rank = F.lit(1) if r.nulls_first else F.col("_rank_distinct") + 1
-    null_row = stats.select(
-        F.lit(None).cast(df.schema[r.value].dataType).alias(_V),
-        null_rank.cast("int").alias(r.name),
+    return local.join(F.broadcast(offsets.select(_B, "_rank_offset")), _B).select(
+        _V, (F.col("_rank_offset") + F.col("_rank_local")).cast("int").alias(r.name)
     )
-    return ranked.unionByName(null_row)

@@ -1,0 +1,39 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.sources.tables import new_root, read_stored, write_table
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for every node with a link.
+
+    ``links`` has two columns of comparable nodes. Alternating star steps
+    rewire every link towards the smallest neighbour, which halves distances,
+    so long chains need few rounds; each round is stored in shared storage
+    and the links stay in the cluster. An empty table gives an empty result.
+    """
+    spark = links.sparkSession
+    root = new_root(spark, "components")
+    a, b = links.columns
+    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct()
+    write_table(edges, root, "round_0")
+    before, rounds = None, 0
+    while True:
+        edges = read_stored(spark, root, f"round_{rounds}")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before, rounds = state, rounds + 1
+        both = edges.union(edges.select("v", "u"))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
+        large = large.distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
+        write_table(small.union(lowest).distinct(), root, f"round_{rounds}")
+    tops = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(tops)

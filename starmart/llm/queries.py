@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import passages, quality
+from starmart.llm import near_duplicates, passages, quality
 from starmart.sources.landing import read_table
 
 
@@ -18,3 +18,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how many words repeat passages of earlier documents, and a digest of the words kept."""
     return passages.passage_digests(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the size of its shingle set and the first document of its group of near duplicates."""
+    return near_duplicates.similar_documents(read_table(spark, tables_dir, "documents"))

@@ -41,7 +41,9 @@ COUNT_BITS = 16
 PARITY_BITS = 512
 _REST = np.uint64((1 << (64 - COUNT_BITS)) - 1)
 
-_PROFILES = "doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>, prefix array<bigint>"
+_PROFILES = (
+    "doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>, fine_parity array<bigint>, prefix array<bigint>"
+)
 
 
 def _shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -92,13 +94,22 @@ def _prefix_length(n: int) -> int:
     return n + (-SIMILAR_PERCENT * n) // 100 + 1
 
 
+def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` (a power of two) hash buckets whether it holds an odd number of shingles, packed."""
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Per document its set's size, identity, parity bits and, once per slice for equal sets, its prefix."""
+    """Per document its set's size, identity, parity bits and, once per slice for equal sets, its prefix.
+
+    The fine parity has about one bit per shingle, so that it tells long documents apart too.
+    """
 
     def profile(batches):
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                sizes, names, parities, prefixes, seen = [], [], [], [], set()
+                sizes, names, parities, fine, prefixes, seen = [], [], [], [], [], set()
                 for shingles in _ranked_sets(part, ranks):
                     n = len(shingles)
                     name = int(mix(np.array([mix(shingles).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]) if n else None
@@ -106,13 +117,13 @@ def _profiles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                     seen.add(name)
                     sizes.append(n)
                     names.append(name)
-                    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-                    parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    parities.append(_parity(shingles, PARITY_BITS))
+                    fine.append(_parity(shingles, max(PARITY_BITS, 1 << n.bit_length())))
                     prefixes.append(shingles[: _prefix_length(n)].view(np.int64) if first else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first_row, part.rows), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                     pa.array(parities, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_id", "parity", "prefix"],
+                     pa.array(parities, pa.list_(pa.int64())), pa.array(fine, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_id", "parity", "fine_parity", "prefix"],
                 )
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(profile, _PROFILES)
@@ -134,10 +145,26 @@ def _suffix_filter(a: Column, n: Column, b: Column, m: Column) -> Column:
     return _reaches((n + m - apart) / 2, n, m)
 
 
+def _fine_suffix_filter(a: Column, n: Column, b: Column, m: Column) -> Column:
+    """The suffix filter on fine parities; the longer one is folded to the length of the other."""
+
+    def folded(x, y):
+        half = F.size(y)
+        return F.when(
+            F.size(x) > half, F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        ).otherwise(x)
+
+    apart = F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return _reaches((n + m - F.aggregate(apart, F.lit(0), lambda total, x: total + x)) / 2, n, m)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, ranks: np.ndarray, root: str, name: str) -> DataFrame:
     """The pairs (a, b) whose whole sets overlap enough; ``sets`` names a document for each set."""
     spark = docs.sparkSession
-    write_table(pairs, root, f"{name}_candidates")
+    one = sets.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("fine_parity").alias("x"))
+    other = sets.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("fine_parity").alias("y"))
+    similar = _fine_suffix_filter(F.col("x"), F.col("n"), F.col("y"), F.col("m"))
+    write_table(pairs.join(one, "a").join(other, "b").where(similar).select("a", "b"), root, f"{name}_candidates")
     pairs = read_stored(spark, root, f"{name}_candidates")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     write_table(sets.join(wanted, "set_id").select("set_id", F.col("doc_id").alias("holder")), root, f"{name}_holders")
@@ -152,7 +179,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, ranks: np.ndar
 
     texts = docs.select("doc_id", F.col("text").cast("string")).join(holders, F.col("doc_id") == F.col("holder"))
     write_table(texts.select("set_id", "text").mapInArrow(whole, "set_id bigint, shingles binary"), root, f"{name}_sets")
-    full = read_stored(spark, root, f"{name}_sets").dropDuplicates(["set_id"])
+    full = read_stored(spark, root, f"{name}_sets")
 
     def overlap(batches):
         for batch in batches:
@@ -178,7 +205,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     write_table(_profiles(docs, ranks), root, "profiles")
     profiles = read_stored(spark, root, "profiles")
     known = profiles.where("set_id is not null and doc_id is not null")
-    sets = known.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.any_value("parity").alias("parity"))
+    sets = known.groupBy("set_id", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("parity").alias("parity"), F.any_value("fine_parity").alias("fine_parity")
+    )
     write_table(sets, root, "sets")
     sets = read_stored(spark, root, "sets")
 
@@ -195,10 +224,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     pairs = lists.where(near).select(
         F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")
     ).distinct()
-    one = sets.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("parity").alias("x"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("parity").alias("y"))
-    pairs = pairs.join(one, "a").join(other, "b").where(_suffix_filter(F.col("x"), F.col("n"), F.col("y"), F.col("m")))
-    links = _verified(pairs.select("a", "b"), sets, docs, ranks, root, "pivot")
+    links = _verified(pairs, sets, docs, ranks, root, "pivot")
     write_table(connected_components(links), root, "groups")
     groups = read_stored(spark, root, "groups")
 

@@ -6,6 +6,9 @@ space finds in a few steps. Documents longer than a row are cut into pieces and
 nothing is lost: every piece names its document and where it begins in it.
 NULL and empty texts have no tokens and appear in no row.
 
+Both matrices, token ids and positions, are stored as one row of little-endian
+32-bit integers each, which readers map to arrays without decoding.
+
 Each task packs what it reads, some millions of tokens at a time, so no tokens
 are shuffled and memory stays bounded.
 """
@@ -28,7 +31,7 @@ PADDING = 50256
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SCHEMA = (
-    "token_ids array<int>, position_ids array<int>, cumulative_lengths array<int>, "
+    "token_ids binary, position_ids binary, cumulative_lengths array<int>, "
     "doc_ids array<bigint>, doc_offsets array<bigint>"
 )
 
@@ -96,8 +99,8 @@ def _pack(ids: list[int], tokens: list[np.ndarray], capacity: int, padding: int)
     rows = best_fit(lengths, capacity)
     for begin in range(0, len(rows), 256):
         some = rows[begin : begin + 256]
-        matrix = np.full((len(some), capacity), padding, dtype=np.int32)
-        positions = np.zeros((len(some), capacity), dtype=np.int32)
+        matrix = np.full((len(some), capacity), padding, dtype="<i4")
+        positions = np.zeros((len(some), capacity), dtype="<i4")
         ends, docs, offsets = [], [], []
         for r, row in enumerate(some):
             at = 0
@@ -111,10 +114,9 @@ def _pack(ids: list[int], tokens: list[np.ndarray], capacity: int, padding: int)
                 ends[-1].append(at)
             docs.append([ids[pieces[p][0]] for p in row])
             offsets.append([pieces[p][1] for p in row])
-        bounds = pa.array(np.arange(len(some) + 1, dtype=np.int32) * capacity)
+        matrices = ([row.tobytes() for row in rows_of] for rows_of in (matrix, positions))
         yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(bounds, pa.array(matrix.ravel())), pa.ListArray.from_arrays(bounds, pa.array(positions.ravel())),
-             pa.array(ends, pa.list_(pa.int32())), pa.array(docs, pa.list_(pa.int64())), pa.array(offsets, pa.list_(pa.int64()))],
+            [*(pa.array(rows_of, pa.binary()) for rows_of in matrices), pa.array(ends, pa.list_(pa.int32())), pa.array(docs, pa.list_(pa.int64())), pa.array(offsets, pa.list_(pa.int64()))],
             ["token_ids", "position_ids", "cumulative_lengths", "doc_ids", "doc_offsets"],
         )
 

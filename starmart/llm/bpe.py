@@ -32,7 +32,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\
 #: Common characters that every table of letters, digits and spaces treats alike: alphabets, punctuation, kana, Han, Hangul.
 SETTLED = "\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u0557\u2010-\u2064\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
 #: Encoded words that a task remembers at most; beyond it, it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 350_000
 _NEVER = 1 << 60
 
 

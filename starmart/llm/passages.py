@@ -36,7 +36,7 @@ from starmart.llm.text_batches import find_words, mix, repeated, run_hashes, sum
 
 MIN_WORDS = 13
 ANCHOR_WORDS = 5
-SEED_SLICE_BYTES = 6 << 20
+SEED_SLICE_BYTES = 4 << 20
 
 _SEEDS = "anchor bigint, doc_id bigint, at int, n int, windows binary"
 _PASSAGES = "doc_id bigint, passage bigint"
@@ -66,7 +66,9 @@ def _held_before(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 def _seed_rows(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.take(pc.sort_indices(batch.column(0)))
+        order = batch.column(0).to_numpy(zero_copy_only=False)
+        if np.any(order[1:] < order[:-1]):
+            batch = batch.take(pc.sort_indices(batch.column(0)))
         for part in text_slices(batch.column(1), SEED_SLICE_BYTES):
             ids = batch.column(0).to_numpy(zero_copy_only=False)[part.first_row : part.first_row + part.rows]
             words = find_words(part)

@@ -107,6 +107,8 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextS
         own = offsets[row : stop + 1]
         yield TextSlice(row, everything[own[0] : own[-1]], own - own[0])
         row = stop
+    # Workers live on between tasks: give back what earlier batches took.
+    pa.default_memory_pool().release_unused()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:

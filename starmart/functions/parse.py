@@ -18,7 +18,7 @@ _INTEGER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # A decimal number with optional sign, fraction and exponent.
 _DOUBLE_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Month/day/four-digit-year, nothing before or after.
-_DATE_TEXT = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_DATE_TEXT = r"\A\d{1,2}/\d{1,2}/\d{4}\z"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 

@@ -15,6 +15,7 @@ from starmart.operators.marts import _group_share, sale_totals
 from starmart.operators.measures import exact, mean
 from starmart.operators.ranking import Rank, with_dense_ranks
 from starmart.operators.star import Star
+from starmart.sources.tables import shared_dir
 
 
 def _totals_by(star: Star, dim: DataFrame, key: str, groups: list[str]) -> DataFrame:
@@ -235,12 +236,22 @@ def yearly_trend(months: DataFrame) -> DataFrame:
     return fill_defaults(months).select("year", "year_revenue").distinct()
 
 
+def _stored(dimension: DataFrame) -> DataFrame:
+    """The dimension, checkpointed in shared storage.
+
+    Joined to an aggregate, the sales of one hot key would all meet in one
+    task; joined to stored rows, Spark splits them at run time.
+    """
+    shared_dir(dimension.sparkSession)
+    return dimension.checkpoint()
+
+
 def sales_with_product(star: Star) -> DataFrame:
     """Every sale with its product's attributes; unmatched sales keep NULLs."""
-    products = star.dim_product.select(
+    products = _stored(star.dim_product.select(
         "product_key", "product_name", "product_category", "product_price",
         "product_rating", "product_reviews",
-    )
+    ))
     return star.fact_sales.select(
         "sale_key", "product_key", "sale_quantity", "sale_total_price"
     ).join(products, "product_key", "left").select(
@@ -251,10 +262,10 @@ def sales_with_product(star: Star) -> DataFrame:
 
 def sales_with_supplier_and_product(star: Star) -> DataFrame:
     """Every sale with supplier, then product attributes; unmatched sales keep NULLs."""
-    suppliers = star.dim_supplier.select(
+    suppliers = _stored(star.dim_supplier.select(
         "supplier_key", "supplier_name", "supplier_city", "supplier_country"
-    )
-    products = star.dim_product.select("product_key", "product_name", "product_price")
+    ))
+    products = _stored(star.dim_product.select("product_key", "product_name", "product_price"))
     return (
         star.fact_sales.select("sale_key", "supplier_key", "product_key", "sale_total_price")
         .join(suppliers, "supplier_key", "left")

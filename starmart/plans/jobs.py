@@ -14,7 +14,7 @@ from starmart.operators import staging
 from starmart.plans import warehouse
 from starmart.plans.reports import LATE, landing
 from starmart.sources.landing import read_landing, table_path
-from starmart.sources.tables import new_root
+from starmart.sources.tables import new_root, read_stored, write_table
 
 
 def combined_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +43,17 @@ def mart_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the late batch to the landing table, then run the full refresh over both."""
+    """Append the late batch to the stored landing table, then run the full refresh from it."""
     root = new_root(spark, "warehouse")
-    return warehouse.refresh_warehouse(spark, combined_landing(spark, tables_dir), root)
+    write_table(landing(spark, tables_dir), root, "landing")
+    append_to_landing(spark, read_landing(spark, table_path(tables_dir, LATE)), root)
+    return warehouse.refresh_warehouse(spark, read_stored(spark, root, "landing"), root)
+
+
+def append_to_landing(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    """Append a batch's rows to the stored landing table, each ``raw_id`` once: a rerun appends nothing."""
+    stored = read_stored(spark, root, "landing").select("raw_id")
+    write_table(batch.join(stored, "raw_id", "left_anti"), root, "landing", mode="append")
 
 
 def incremental_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,13 @@ def load_csv_exports(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
         records = records.join(done, "file_name", "left_anti")
         start = stored.agg(F.max("raw_id")).first()[0] or 0
 
-    status = csv_export.file_status(records).withColumn("loaded", F.col("bad_records") == 0)
+    # From the list of files, so that those with only a header are named too.
+    files = csv_export.file_orders(lines)
+    if stored is not None:
+        files = files.join(done, "file_name", "left_anti")
+    counted = csv_export.file_status(records).drop("file_order")
+    status = files.join(counted, "file_name", "left").fillna(0, ["records", "bad_records"])
+    status = status.select("file_name", "file_order", "records", "bad_records", (F.col("bad_records") == 0).alias("loaded"))
     status.write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     rejected = report.where(~F.col("loaded"))

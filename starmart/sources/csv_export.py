@@ -3,7 +3,8 @@
 An export file arrives as rows ``(file_name, file_order, line_no, line)``.
 Joining a file's lines in ``line_no`` order by newlines gives a headed CSV
 file: comma separated, double quotes around fields that may hold commas,
-newlines and doubled quotes (read as one quote). An unquoted empty field is
+newlines and doubled quotes (read as one quote). Quotes may also open and close
+in the middle of a field; only the quotes go then. An unquoted empty field is
 NULL, a quoted empty field is ''. Everything else stays as written.
 
 Parsing stays distributed even when one file holds a large share of all
@@ -33,9 +34,13 @@ from starmart.schema import RECORD_FIELDS
 # Lines per block of the two-level prefix sums.
 LINES_PER_BLOCK = 1 << 16
 
-# One field: a quoted run (doubled quotes inside) or an unquoted run, each
-# starting at the beginning of the record or right after a separator.
-FIELD_PATTERN = r'(?<=^|,)("[^"]*(?:""[^"]*)*"|[^,"]*)'
+# One field, from the beginning of the record or right after a separator: plain
+# text and quoted sections in any order. A doubled quote inside a section reads
+# as the end of one section and the start of the next. All parts are possessive,
+# so the match needs no stack however many quotes a field holds.
+FIELD_PATTERN = r'(?<=^|,)([^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
+# A quoted section and, if another one follows at once, the quote they stand for.
+QUOTED_SECTION = r'"([^"]*+)"(?=("?))'
 
 RECORD_COLUMNS = ("file_name", "file_order", "record_no", "field_count", "fields")
 
@@ -48,8 +53,8 @@ def _quote_parity(line: Column) -> Column:
 def _number_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """Each line with its 1-based record position in its file (the header is record 1).
 
-    Adds ``record_ord``, ``single`` (the line holds a whole record) and
-    ``file_parity`` (1 when the file ends inside a quoted field).
+    Adds ``record_ord``, ``single`` (the line holds a whole record) and ``open``
+    (the line belongs to the record inside whose quotes the file ends).
     """
     marked = lines.select(
         "file_name", "file_order", "line_no", "line",
@@ -82,7 +87,8 @@ def _number_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
     blocks = blocks.select(
         "file_name", "block", "in_par",
         F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("in_starts"),
-        (F.sum("bq").over(whole) % 2).cast("int").alias("file_parity"),
+        (F.sum("bq").over(whole) % 2 == 1).alias("unclosed"),
+        F.sum("starts").over(whole).alias("last_record"),
     )
 
     joined = marked.join(blocks, ["file_name", "block"])
@@ -90,9 +96,11 @@ def _number_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
     starts_so_far = F.when(F.col("in_par") == 0, F.col("c_even")).otherwise(
         F.col("c_all") - F.col("c_even")
     )
+    record = F.col("in_starts") + starts_so_far
     return joined.select(
-        "file_name", "file_order", "line_no", "line", "file_parity",
-        (F.col("in_starts") + starts_so_far).alias("record_ord"),
+        "file_name", "file_order", "line_no", "line",
+        record.alias("record_ord"),
+        (F.col("unclosed") & (record == F.col("last_record"))).alias("open"),
         (is_start & (F.col("q") == 0)).alias("single"),
     )
 
@@ -102,9 +110,9 @@ def _fields(text: Column) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
     return F.transform(
         tokens,
-        lambda t: F.when(
-            t.startswith('"'), F.replace(t.substr(F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-        ).when(t == "", F.lit(None).cast("string")).otherwise(t),
+        lambda t: F.when(t == "", F.lit(None).cast("string"))
+        .when(t.contains('"'), F.regexp_replace(t, QUOTED_SECTION, "$1$2"))
+        .otherwise(t),
     )
 
 
@@ -113,10 +121,14 @@ def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
 
     Output columns: file_name, file_order, record_no (1-based within its file),
     field_count (-1 for the open record of a file ending inside quotes) and
-    fields (array of strings). Identical records stay separate rows.
+    fields (array of strings). Identical records stay separate rows. An open
+    record may reach over the rest of its file, so its lines are never gathered;
+    a header that is left open counts as record 0.
     """
-    numbered = _number_lines(lines, lines_per_block).where(F.col("record_ord") > 1)
-    key = ["file_name", "file_order", "record_ord", "file_parity"]
+    numbered = _number_lines(lines, lines_per_block).where((F.col("record_ord") > 1) | F.col("open"))
+    key = ["file_name", "file_order", "record_ord", "open"]
+    left_open = numbered.where("open").select(*key).distinct().withColumn("text", F.lit(None).cast("string"))
+    numbered = numbered.where(~F.col("open"))
     single = numbered.where("single").select(*key, F.col("line").alias("text"))
     stitched = (
         numbered.where(~F.col("single"))
@@ -124,14 +136,12 @@ def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
         .select(*key, F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"))
     )
-    records = single.unionByName(stitched)
+    records = single.unionByName(stitched).unionByName(left_open)
     fields = _fields(F.col("text"))
-    # The last record of a file ending inside quotes has no closing quote.
-    open_record = (F.col("file_parity") == 1) & (_quote_parity(F.col("text")) == 1)
     return records.select(
         "file_name", "file_order",
         (F.col("record_ord") - 1).alias("record_no"),
-        F.when(open_record, F.lit(-1)).otherwise(F.size(fields)).alias("field_count"),
+        F.when(F.col("open"), F.lit(-1)).otherwise(F.size(fields)).alias("field_count"),
         fields.alias("fields"),
     )
 

@@ -29,6 +29,7 @@ from starmart.schema import RECORD_FIELDS
 PREFIX = "spark.starmart.jdbc."
 DEFAULT_PARTITIONS = 8
 WRITE_BATCH_ROWS = 10000
+FETCH_ROWS = 10_000
 
 # Engine clause of a published mart in the column store: MergeTree with an
 # empty sort key.
@@ -70,7 +71,8 @@ class JdbcSettings:
 
 
 def _reader(spark: SparkSession, settings: JdbcSettings):
-    return spark.read.format("jdbc").options(**settings.options())
+    # Without a fetch size some drivers hold a whole slice in memory.
+    return spark.read.format("jdbc").options(**settings.options()).option("fetchsize", str(FETCH_ROWS))
 
 
 def read_landing_jdbc(spark: SparkSession, settings: JdbcSettings, table: str) -> DataFrame:

@@ -201,3 +201,25 @@ def test_load_report_names_each_file(spark, tmp_path):
     assert [n for n, r in sorted(report.items()) if r.loaded] == ["a.csv", "d.csv"]
     assert report["a.csv"].records == 5 and report["a.csv"].bad_records == 0
     assert report["b.csv"].bad_records == 1
+
+
+def test_quotes_in_mid_field_and_open_headers(spark, tmp_path):
+    # Made-up export files with damaged and unusual quoting.
+    header = ",".join(RECORD_FIELDS)
+    files = {
+        "sound.csv": [header, record_line(plain(1, f0='"abc"def', f1='ab"c"d', f2='XL "long, wide" cut', f3='"' + '""' * 100_000 + '"'))],
+        "header_only.csv": [header],
+        "open_header.csv": ['"' + header, record_line(plain(2))],
+        "open_early.csv": [header, record_line(plain(3, f4='12" wide')), *[record_line(plain(4))] * 50],
+    }
+    rows = [
+        {"file_name": name, "file_order": k, "line_no": n + 1, "line": line}
+        for k, (name, lines) in enumerate(files.items()) for n, line in enumerate(lines)
+    ]
+    lines = lines_frame(spark, rows)
+    (record,) = csv_export.ingest_csv(lines).collect()
+    assert [record[RECORD_FIELDS[k]] for k in range(3)] == ["abcdef", "abcd", "XL long, wide cut"]
+    assert record[RECORD_FIELDS[3]] == '"' * 100_000
+    loading.load_csv_exports(spark, lines, str(tmp_path / "wh"))
+    report = {r.file_name: r.loaded for r in spark.read.parquet(str(tmp_path / "wh/load_report")).collect()}
+    assert report == {"sound.csv": True, "header_only.csv": True, "open_header.csv": False, "open_early.csv": False}

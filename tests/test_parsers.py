@@ -54,3 +54,12 @@ def test_parsers_stay_native(spark, capsys):
     text = capsys.readouterr().out
     assert "WholeStageCodegen" in text or "*(" in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
+
+
+def test_date_with_a_line_end_is_no_date(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.functions.parse import parse_date
+
+    rows = spark.createDataFrame([("5/6/2022",), ("5/6/2022\n",), ("5/6/2022\r\n",)], "d string")
+    assert [r[0] is None for r in rows.select(parse_date(F.col("d"))).collect()] == [False, True, True]

@@ -129,3 +129,17 @@ def test_incremental_merge_adds_new_rows_once(spark, raw, late):
         # Here every late raw_id follows the first batch's, so the merge
         # equals a build over both batches.
         assert_same_rows(rows, getattr(batch, t).collect())
+
+
+def test_batch_is_appended_to_landing_once(spark, sf0001, tmp_path):
+    from starmart.plans import jobs
+    from starmart.plans.reports import landing
+    from starmart.sources.landing import read_landing, table_path
+    from starmart.sources.tables import read_stored, write_table
+
+    late = read_landing(spark, table_path(sf0001, "pet_sales_late"))
+    write_table(landing(spark, sf0001), str(tmp_path), "landing")
+    before = read_stored(spark, str(tmp_path), "landing").count()
+    for _ in range(2):
+        jobs.append_to_landing(spark, late, str(tmp_path))
+    assert read_stored(spark, str(tmp_path), "landing").count() == before + late.count()

@@ -23,6 +23,7 @@ from starmart.sources.landing import read_landing, read_table
 from starmart.sources.tables import new_root, table_location
 
 LINES_TABLE = "csv_lines"
+INBOX_TABLE = "csv_inbox_lines"
 LANDING = "landing"
 LOAD_REPORT = "load_report"
 
@@ -72,8 +73,7 @@ def load_csv_exports(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
                     rejected_count, len(RECORD_FIELDS), report_path)
 
     good = csv_export.bind_fields(records.join(rejected.select("file_name"), "file_name", "left_anti"))
-    orders = report.where("loaded").select("file_name", "file_order")
-    offsets = csv_export.file_offsets(good, orders, start)
+    offsets = csv_export.file_offsets(report.where("loaded"), start)
     rows = good.join(offsets, "file_name").select(
         (F.col("offset") + F.col("record_no")).cast("bigint").alias("raw_id"),
         *RECORD_FIELDS,
@@ -104,6 +104,11 @@ def csv_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, table_location(root, LANDING)).select(*LANDING_COLUMNS)
 
 
+def rejected_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files of the branches that are rejected, each with its first malformed record."""
+    return csv_export.rejected_files(csv_export.parse_records(read_table(spark, tables_dir, INBOX_TABLE)))
+
+
 def csv_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: records read, malformed records and whether the file was loaded."""
     root = new_root(spark, "landing")

@@ -41,8 +41,10 @@ LINES_PER_BLOCK = 1 << 16
 FIELD_PATTERN = r'(?<=^|,)([^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
 # A quoted section and, if another one follows at once, the quote they stand for.
 QUOTED_SECTION = r'"([^"]*+)"(?=("?))'
+# A quoted section that may reach past the end of its line.
+OPEN_SECTION = r'"[^"]*+(?:"|\z)'
 
-RECORD_COLUMNS = ("file_name", "file_order", "record_no", "field_count", "fields")
+RECORD_COLUMNS = ("file_name", "file_order", "record_no", "field_count", "unclosed", "fields")
 
 
 def _quote_parity(line: Column) -> Column:
@@ -51,12 +53,14 @@ def _quote_parity(line: Column) -> Column:
 
 
 def _number_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """Each line with its 1-based record position in its file (the header is record 1).
+    """Each line after the header with its 1-based record position in its file.
 
-    Adds ``record_ord``, ``single`` (the line holds a whole record) and ``open``
-    (the line belongs to the record inside whose quotes the file ends).
+    Adds ``record_no``, ``single`` (the line holds a whole record), ``inside``
+    (the line starts inside quotes) and ``open`` (the line belongs to the record
+    inside whose quotes the file ends). The first line is the header whatever it
+    says; an empty last line outside quotes only ends the file and is left out.
     """
-    marked = lines.select(
+    marked = lines.where("line_no > 1").select(
         "file_name", "file_order", "line_no", "line",
         F.floor((F.col("line_no") - 1) / F.lit(lines_per_block)).cast("bigint").alias("block"),
         _quote_parity(F.col("line")).alias("q"),
@@ -75,6 +79,7 @@ def _number_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
         (F.sum("q") % 2).alias("bq"),
         F.sum((F.col("excl") == 0).cast("bigint")).alias("n_even"),
         F.count(F.lit(1)).alias("n_lines"),
+        F.max("line_no").alias("last"),
     )
     across = Window.partitionBy("file_name").orderBy("block")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -89,6 +94,7 @@ def _number_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
         F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("in_starts"),
         (F.sum("bq").over(whole) % 2 == 1).alias("unclosed"),
         F.sum("starts").over(whole).alias("last_record"),
+        F.max("last").over(whole).alias("last_line"),
     )
 
     joined = marked.join(blocks, ["file_name", "block"])
@@ -97,14 +103,22 @@ def _number_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
         F.col("c_all") - F.col("c_even")
     )
     record = F.col("in_starts") + starts_so_far
-    return joined.select(
+    ends_file = is_start & (F.col("line") == "") & (F.col("line_no") == F.col("last_line"))
+    return joined.where(~ends_file).select(
         "file_name", "file_order", "line_no", "line",
-        record.alias("record_ord"),
+        record.alias("record_no"),
         (F.col("unclosed") & (record == F.col("last_record"))).alias("open"),
         (is_start & (F.col("q") == 0)).alias("single"),
+        (~is_start).alias("inside"),
     )
 
 
+def _separators(line: Column, inside: Column) -> Column:
+    """Number of commas outside quotes in a line that starts inside quotes or not."""
+    outside = F.regexp_replace(F.concat(F.when(inside, '"').otherwise(""), line), OPEN_SECTION, "")
+    return F.length(outside) - F.length(F.regexp_replace(outside, ",", ""))
+
+
 def _fields(text: Column) -> Column:
     """The record's fields in order: quotes removed, '""' read as '"', unquoted empty as NULL."""
     tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
@@ -120,14 +134,16 @@ def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     """Every record of every file, header left out, with its field count and fields.
 
     Output columns: file_name, file_order, record_no (1-based within its file),
-    field_count (-1 for the open record of a file ending inside quotes) and
-    fields (array of strings). Identical records stay separate rows. An open
-    record may reach over the rest of its file, so its lines are never gathered;
-    a header that is left open counts as record 0.
+    field_count, unclosed (the file ends inside this record's quotes) and fields
+    (array of strings). Identical records stay separate rows. An unclosed record
+    may reach over the rest of its file, so its lines are never gathered: its
+    fields are counted line by line and left NULL.
     """
-    numbered = _number_lines(lines, lines_per_block).where((F.col("record_ord") > 1) | F.col("open"))
-    key = ["file_name", "file_order", "record_ord", "open"]
-    left_open = numbered.where("open").select(*key).distinct().withColumn("text", F.lit(None).cast("string"))
+    numbered = _number_lines(lines, lines_per_block)
+    key = ["file_name", "file_order", "record_no"]
+    unclosed = numbered.where("open").groupBy(*key).agg(
+        (F.sum(_separators(F.col("line"), F.col("inside"))) + 1).cast("int").alias("field_count")
+    )
     numbered = numbered.where(~F.col("open"))
     single = numbered.where("single").select(*key, F.col("line").alias("text"))
     stitched = (
@@ -136,14 +152,18 @@ def parse_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
         .select(*key, F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"))
     )
-    records = single.unionByName(stitched).unionByName(left_open)
     fields = _fields(F.col("text"))
-    return records.select(
-        "file_name", "file_order",
-        (F.col("record_ord") - 1).alias("record_no"),
-        F.when(F.col("open"), F.lit(-1)).otherwise(F.size(fields)).alias("field_count"),
-        fields.alias("fields"),
+    closed = single.unionByName(stitched).select(
+        *key, F.size(fields).alias("field_count"), F.lit(False).alias("unclosed"), fields.alias("fields")
     )
+    return closed.unionByName(
+        unclosed.select(*key, "field_count", F.lit(True).alias("unclosed"), F.lit(None).cast("array<string>").alias("fields"))
+    )
+
+
+def malformed() -> Column:
+    """Whether a record has another number of fields than a sale record or never closes its quotes."""
+    return F.col("unclosed") | (F.col("field_count") != len(RECORD_FIELDS))
 
 
 def file_status(records: DataFrame) -> DataFrame:
@@ -152,7 +172,7 @@ def file_status(records: DataFrame) -> DataFrame:
     A partial aggregate per task first, so a file holding most records costs
     one row per task before the shuffle.
     """
-    bad = (F.col("field_count") != len(RECORD_FIELDS)).cast("bigint")
+    bad = malformed().cast("bigint")
     return records.groupBy("file_name", "file_order").agg(
         F.count(F.lit(1)).alias("records"), F.sum(bad).alias("bad_records")
     )
@@ -165,8 +185,13 @@ def well_formed(records: DataFrame) -> DataFrame:
 
 
 def rejected_files(records: DataFrame) -> DataFrame:
-    """Files with at least one malformed record: name, load order and counts."""
-    return file_status(records).where(F.col("bad_records") > 0)
+    """Files with a malformed record: file_name, and the first one's record_no and field_count."""
+    return (
+        records.where(malformed())
+        .groupBy("file_name")
+        .agg(F.min(F.struct("record_no", "field_count")).alias("_first"))
+        .select("file_name", "_first.record_no", "_first.field_count")
+    )
 
 
 def bind_fields(records: DataFrame) -> DataFrame:
@@ -187,29 +212,27 @@ def file_orders(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("file_order").alias("file_order"))
 
 
-def file_offsets(records: DataFrame, orders: DataFrame, start: Column | int = 0) -> DataFrame:
+def file_offsets(files: DataFrame, start: int = 0) -> DataFrame:
     """Per file, the number of records in all files loaded before it (plus ``start``).
 
-    Records are counted per file with a map-side partial aggregate; the
-    running sum then runs over one row per file, not per record.
+    ``files`` holds one row per file: file_name, file_order and records.
     """
-    counts = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
     order = Window.orderBy("file_order", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return counts.join(orders, "file_name").select(
+    return files.select(
         "file_name",
-        (F.coalesce(F.sum("n").over(order), F.lit(0)) + start_col).cast("bigint").alias("offset"),
+        (F.coalesce(F.sum("records").over(order), F.lit(0)) + F.lit(start)).cast("bigint").alias("offset"),
     )
 
 
-def number_records(records: DataFrame, orders: DataFrame, start: Column | int = 0) -> DataFrame:
+def number_records(records: DataFrame, orders: DataFrame, start: int = 0) -> DataFrame:
     """raw_id = record_no + records of all earlier files (+ ``start``), then the 50 fields.
 
     ``records`` holds file_name, record_no and the 50 fields; ``orders`` maps
     file_name to its load order. The ids run densely from ``start + 1`` in
     load order, then record order within each file.
     """
-    offsets = file_offsets(records, orders, start)
+    counts = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
+    offsets = file_offsets(counts.join(orders, "file_name"), start)
     return records.join(offsets, "file_name").select(
         (F.col("offset") + F.col("record_no")).cast("bigint").alias("raw_id"), *RECORD_FIELDS
     )

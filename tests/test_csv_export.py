@@ -52,6 +52,17 @@ def parse_file(text):
     return records, in_quotes
 
 
+def parse_body(numbered_lines):
+    """Records after the header line; an empty last line outside quotes ends the file."""
+    _, *lines = [line for _, line in sorted(numbered_lines)]
+    if not lines:
+        return [], False
+    records, open_at_end = parse_file("\n".join(lines))
+    if lines[-1] == "" and not open_at_end:
+        records.pop()
+    return records, open_at_end
+
+
 def expected_ingest(lines):
     """(file_name, file_order, record_no, fields) for well-formed files, header skipped."""
     files = {}
@@ -59,9 +70,7 @@ def expected_ingest(lines):
         files.setdefault((r["file_name"], r["file_order"]), []).append((r["line_no"], r["line"]))
     out = []
     for (name, order), ls in files.items():
-        text = "\n".join(line for _, line in sorted(ls))
-        records, open_at_end = parse_file(text)
-        body = records[1:]
+        body, open_at_end = parse_body(ls)
         if open_at_end or any(len(rec) != N for rec in body):
             continue
         out.extend((name, order, i + 1, rec) for i, rec in enumerate(body))
@@ -151,6 +160,35 @@ def test_rejected_files_are_reported(spark):
     ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("block", [3, 1 << 16])
+def test_rejected_inbox_files_name_the_first_malformed_record(spark, data_root, folder, block):
+    lines = read_table(spark, f"{data_root}/{folder}", "csv_inbox_lines")
+    files = {}
+    for r in lines.collect():
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    expected = []
+    for name, numbered in files.items():
+        records, open_at_end = parse_body(numbered)
+        bad = [i for i, rec in enumerate(records) if len(rec) != N or (open_at_end and i == len(records) - 1)]
+        if bad:
+            expected.append((name, bad[0] + 1, len(records[bad[0]])))
+    assert expected
+    assert_same_rows(csv_export.rejected_files(csv_export.parse_records(lines, block)).collect(), expected)
+
+
+def test_empty_last_line_ends_the_file(spark):
+    # Made-up export files: one ends with a newline, one with a blank record before it.
+    body = [",".join(RECORD_FIELDS), record_line(plain(1)), ""]
+    rows = [
+        {"file_name": name, "file_order": k, "line_no": n + 1, "line": line}
+        for k, (name, lines) in enumerate({"ends.csv": body, "blank.csv": [*body, ""]}.items())
+        for n, line in enumerate(lines)
+    ]
+    records = csv_export.parse_records(lines_frame(spark, rows))
+    assert_same_rows(csv_export.rejected_files(records).collect(), [("blank.csv", 2, 1)])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_match_reference_parser(spark, data_root, folder):
     lines = read_table(spark, f"{data_root}/{folder}", "csv_lines")
@@ -217,9 +255,9 @@ def test_quotes_in_mid_field_and_open_headers(spark, tmp_path):
         for k, (name, lines) in enumerate(files.items()) for n, line in enumerate(lines)
     ]
     lines = lines_frame(spark, rows)
-    (record,) = csv_export.ingest_csv(lines).collect()
+    (record,) = csv_export.ingest_csv(lines).where("file_name = 'sound.csv'").collect()
     assert [record[RECORD_FIELDS[k]] for k in range(3)] == ["abcdef", "abcd", "XL long, wide cut"]
     assert record[RECORD_FIELDS[3]] == '"' * 100_000
     loading.load_csv_exports(spark, lines, str(tmp_path / "wh"))
     report = {r.file_name: r.loaded for r in spark.read.parquet(str(tmp_path / "wh/load_report")).collect()}
-    assert report == {"sound.csv": True, "header_only.csv": True, "open_header.csv": False, "open_early.csv": False}
+    assert report == {"sound.csv": True, "header_only.csv": True, "open_header.csv": True, "open_early.csv": False}

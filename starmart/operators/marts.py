@@ -7,50 +7,61 @@ are then weighted by each key's number of sales: a product's rating, price
 and review count enter the group once per sale, exactly as if the fact were
 joined row by row.
 
-Money, prices and ratings are summed as exact decimals (each value rounded
-to 4 places) and turned into doubles last; means are exact sums over counts.
-Ranks are dense, largest first with NULL last unless stated, and computed on
-the exact values. Marts are returned before NULL filling.
+Money is summed as exact decimals (each amount rounded to 4 places) and turned
+into doubles last; prices and ratings keep all their decimals. Ranks are dense,
+largest first with NULL last unless stated. Marts are returned before NULL
+filling. The groups behind a mart have functions of their own, so a report that
+needs no rank does not pay for one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.functions.calendar import month_start
 from starmart.functions.keys import surrogate_key
-from starmart.operators.measures import attach_scalar, exact, exact_mean, mean, pearson
+from starmart.operators.measures import (
+    attach_scalar,
+    beyond,
+    exact,
+    mean,
+    pearson,
+    total,
+    weighted_mean,
+    weighted_sums,
+)
 from starmart.operators.ranking import Rank, with_dense_rank, with_dense_ranks
 from starmart.operators.star import Star
-
-# Per-row attribute values weighted by sale counts (bounded to keep products exact).
-_ATTRIBUTE_TYPE = T.DecimalType(24, 4)
-
-MART_NAMES = (
-    "sales_by_products", "sales_by_customers", "sales_by_time", "sales_by_stores",
-    "sales_by_suppliers", "product_quality",
-)
-
-
-def _attribute(c: str) -> F.Column:
-    return F.round(F.col(c), 4).try_cast(_ATTRIBUTE_TYPE)
+from starmart.sources.tables import keep_rows
 
 
 def sale_totals(fact: DataFrame, *keys: str) -> DataFrame:
-    """Per key: exact revenue, non-NULL amount count, fact rows and units."""
+    """Per key: revenue in its two parts, non-NULL amount count, fact rows and units.
+
+    ``fact`` may also hold partial totals made here before, by these keys and others.
+    """
+    if "_rows" in fact.columns:
+        return fact.groupBy(*keys).agg(*rollup())
     return fact.groupBy(*keys).agg(
         F.sum(exact("sale_total_price")).alias("_revenue"),
+        F.sum(beyond("sale_total_price")).alias("_beyond"),
         F.count("sale_total_price").alias("_amounts"),
         F.count(F.lit(1)).alias("_rows"),
         F.sum(F.col("sale_quantity").cast("bigint")).alias("_units"),
     )
 
 
-def _rollup(*extra: F.Column) -> list[F.Column]:
+def revenue() -> F.Column:
+    """The double revenue of a row of :func:`sale_totals` or a rollup of them."""
+    return total("_revenue", "_beyond")
+
+
+def rollup(*extra: F.Column) -> list[F.Column]:
+    """Aggregates that merge rows of :func:`sale_totals`, and any ``extra`` ones."""
     return [
         F.sum("_revenue").alias("_revenue"),
+        F.sum("_beyond").alias("_beyond"),
         F.sum("_amounts").alias("_amounts"),
         F.sum("_rows").alias("_rows"),
         F.sum("_units").alias("_units"),
@@ -58,7 +69,7 @@ def _rollup(*extra: F.Column) -> list[F.Column]:
     ]
 
 
-def _group_share(df: DataFrame, keys: list[str], measure: F.Column, name: str) -> DataFrame:
+def group_share(df: DataFrame, keys: list[str], measure: F.Column, name: str) -> DataFrame:
     """Attach an aggregate over rows sharing ``keys`` (NULL keys together).
 
     Aggregated first and joined back on the keys, so a large group is never a
@@ -76,8 +87,8 @@ def _group_share(df: DataFrame, keys: list[str], measure: F.Column, name: str) -
 def product_groups(star: Star) -> DataFrame:
     """Fact rows grouped by (product_name, product_category), namesakes merged.
 
-    Exact columns: ``_revenue`` (decimal), ``_rating_mean`` (decimal); plus
-    total_quantity_sold, sales_count, reviews_count (summed once per sale).
+    Units, sales, mean rating and reviews (summed once per sale) of each group,
+    and its revenue, also in the two parts that category totals are made of.
     """
     per_key = sale_totals(star.fact_sales, "product_key")
     products = star.dim_product.select(
@@ -86,33 +97,45 @@ def product_groups(star: Star) -> DataFrame:
     grouped = (
         per_key.join(products, "product_key", "left")
         .groupBy("product_name", "product_category")
-        .agg(*_rollup(
-            F.sum(_attribute("product_rating") * F.col("_rows")).alias("_rating_sum"),
-            F.sum(F.when(F.col("product_rating").isNotNull(), F.col("_rows"))).alias("_rating_n"),
+        .agg(*rollup(
+            *weighted_sums("product_rating", "_rows", "_rating"),
             F.sum(F.col("product_reviews").cast("bigint") * F.col("_rows")).alias("reviews_count"),
         ))
     )
     return grouped.select(
         surrogate_key("product_name", "product_category").alias("report_product_key"),
-        "product_name", "product_category", "_revenue",
-        F.col("_revenue").cast("double").alias("total_revenue"),
+        "product_name", "product_category", "_revenue", "_beyond",
+        revenue().alias("total_revenue"),
         F.col("_units").alias("total_quantity_sold"),
         F.col("_rows").alias("sales_count"),
-        exact_mean("_rating_sum", "_rating_n").alias("_rating_mean"),
-        F.col("reviews_count"),
-    ).withColumn("avg_rating", F.col("_rating_mean").cast("double"))
+        weighted_mean("_rating").alias("avg_rating"),
+        "reviews_count",
+    )
+
+
+def with_category_revenue(groups: DataFrame) -> DataFrame:
+    """Product groups, each with the revenue of its whole category."""
+    measure = total(F.sum("_revenue"), F.sum("_beyond"))
+    return group_share(groups, ["product_category"], measure, "category_revenue")
+
+
+def with_rating_correlation(groups: DataFrame) -> DataFrame:
+    """Kept product groups, each with the correlation of ratings and units over all groups."""
+    found = rating_volume_correlation(groups).select(F.col("correlation").alias("rating_sales_correlation"))
+    return attach_scalar(groups, found)
 
 
 def sales_by_products(star: Star, groups: DataFrame | None = None) -> DataFrame:
-    """Per product name and category: revenue, units, sales, rating, reviews and ranks."""
-    g = product_groups(star) if groups is None else groups
-    g = with_dense_ranks(g, [Rank("total_quantity_sold", "sales_rank"), Rank("_revenue", "revenue_rank")])
-    g = _group_share(g, ["product_category"], F.sum("_revenue"), "_category_revenue")
-    return g.select(
+    """Per product name and category: revenue, units, sales, rating, reviews and ranks.
+
+    ``groups``, if given, are the star's kept product groups.
+    """
+    g = keep_rows(product_groups(star)) if groups is None else groups
+    ranks = [Rank("total_quantity_sold", "sales_rank"), Rank("total_revenue", "revenue_rank")]
+    return with_category_revenue(with_dense_ranks(g, ranks, kept=True)).select(
         "report_product_key", "product_name", "product_category", "total_revenue",
         "total_quantity_sold", "sales_count", "avg_rating", "reviews_count",
-        "sales_rank", "revenue_rank",
-        F.col("_category_revenue").cast("double").alias("category_revenue"),
+        "sales_rank", "revenue_rank", "category_revenue",
     )
 
 
@@ -126,44 +149,45 @@ def rating_volume_correlation(groups: DataFrame) -> DataFrame:
 
 
 def product_quality(star: Star, groups: DataFrame | None = None) -> DataFrame:
-    """Per product name and category: rating and review ranks, plus the global correlation."""
-    g = product_groups(star) if groups is None else groups
-    corr = rating_volume_correlation(g).select(
-        F.col("correlation").alias("rating_sales_correlation")
-    )
-    g = with_dense_ranks(g, [
-        Rank("_rating_mean", "rating_rank_desc"),
-        Rank("_rating_mean", "rating_rank_asc", descending=False, nulls_first=True),
+    """Per product name and category: rating and review ranks, plus the global correlation.
+
+    ``groups``, if given, are the star's kept product groups.
+    """
+    g = keep_rows(product_groups(star)) if groups is None else groups
+    ranks = [
+        Rank("avg_rating", "rating_rank_desc"),
+        Rank("avg_rating", "rating_rank_asc", descending=False, nulls_first=True),
         Rank("reviews_count", "reviews_rank"),
-    ])
-    return attach_scalar(g, corr).select(
+    ]
+    return with_dense_ranks(with_rating_correlation(g), ranks, kept=True).select(
         "report_product_key", "product_name", "product_category", "avg_rating",
         "reviews_count", "total_quantity_sold", "total_revenue",
         "rating_rank_desc", "rating_rank_asc", "reviews_rank", "rating_sales_correlation",
     )
 
 
-def sales_by_customers(star: Star) -> DataFrame:
-    """Per customer key: spend, orders, units, mean sale, spend rank and country headcount."""
+def customer_groups(star: Star) -> DataFrame:
+    """Per customer key: name, address, spend, orders, units and mean sale."""
     per_key = sale_totals(star.fact_sales, "customer_key")
     customers = star.dim_customer.select(
         "customer_key", "customer_first_name", "customer_last_name", "customer_email",
         "customer_country",
     )
-    g = per_key.join(customers, "customer_key", "left")
-    g = with_dense_ranks(g, [Rank("_revenue", "purchase_rank")])
-    g = _group_share(g, ["customer_country"], F.count(F.lit(1)), "country_customer_count")
-    return g.select(
-        "customer_key", "customer_first_name", "customer_last_name", "customer_email",
-        "customer_country",
-        F.col("_revenue").cast("double").alias("total_purchase_amount"),
+    return per_key.join(customers, "customer_key", "left").select(
+        *customers.columns,
+        revenue().alias("total_purchase_amount"),
         F.col("_rows").alias("orders_count"),
         F.col("_units").alias("items_count"),
-        mean("_revenue", "_amounts").alias("avg_check"),
-        "purchase_rank", "country_customer_count",
+        mean(revenue(), "_amounts").alias("avg_check"),
     )
 
 
+def sales_by_customers(star: Star) -> DataFrame:
+    """Per customer key: spend, orders, units, mean sale, spend rank and country headcount."""
+    g = with_dense_ranks(customer_groups(star), [Rank("total_purchase_amount", "purchase_rank")])
+    return group_share(g, ["customer_country"], F.count(F.lit(1)), "country_customer_count")
+
+
 def monthly_groups(star: Star) -> DataFrame:
     """Fact totals per (year, month) of the sale date; undated sales form one NULL group."""
     per_date = sale_totals(star.fact_sales, "date_key")
@@ -171,7 +195,7 @@ def monthly_groups(star: Star) -> DataFrame:
     return (
         per_date.join(dates, "date_key", "left")
         .groupBy("year", "month")
-        .agg(*_rollup())
+        .agg(*rollup())
     )
 
 
@@ -186,19 +210,24 @@ def sales_by_time(star: Star) -> DataFrame:
     order = Window.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
     g = (
         g.withColumn("_year_revenue", F.sum("_revenue").over(Window.partitionBy("year")))
+        .withColumn("_year_beyond", F.sum("_beyond").over(Window.partitionBy("year")))
         .withColumn("_prev", F.lag("_revenue").over(order))
+        .withColumn("_prev_beyond", F.lag("_beyond").over(order))
     )
+
     return g.select(
         month_start("year", "month").alias("period_start"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        F.col("_revenue").cast("double").alias("total_revenue"),
-        F.col("_year_revenue").cast("double").alias("year_revenue"),
+        revenue().alias("total_revenue"),
+        total("_year_revenue", "_year_beyond").alias("year_revenue"),
         F.col("_rows").alias("orders_count"),
         F.col("_units").alias("items_count"),
-        mean("_revenue", "_amounts").alias("avg_order_amount"),
-        F.col("_prev").cast("double").alias("prev_month_revenue"),
-        (F.col("_revenue") - F.col("_prev")).cast("double").alias("revenue_diff_to_prev_month"),
+        mean(revenue(), "_amounts").alias("avg_order_amount"),
+        total("_prev", "_prev_beyond").alias("prev_month_revenue"),
+        F.when(F.coalesce("_beyond", "_prev_beyond").isNull(), (F.col("_revenue") - F.col("_prev")).cast("double"))
+        .otherwise(revenue() - total("_prev", "_prev_beyond"))
+        .alias("revenue_diff_to_prev_month"),
     )
 
 
@@ -209,19 +238,19 @@ def sales_by_stores(star: Star) -> DataFrame:
     g = (
         per_key.join(stores, "store_key", "left")
         .groupBy("store_name")
-        .agg(*_rollup(
+        .agg(*rollup(
             F.count_distinct("store_city").alias("cities_count"),
             F.count_distinct("store_country").alias("countries_count"),
         ))
     )
-    g = with_dense_rank(g, "_revenue", "revenue_rank")
+    g = with_dense_rank(g.withColumn("total_revenue", revenue()), "total_revenue", "revenue_rank")
     return g.select(
         surrogate_key("store_name").alias("report_store_key"),
         "store_name",
-        F.col("_revenue").cast("double").alias("total_revenue"),
+        "total_revenue",
         F.col("_rows").alias("orders_count"),
         F.col("_units").alias("items_count"),
-        mean("_revenue", "_amounts").alias("avg_check"),
+        mean("total_revenue", "_amounts").alias("avg_check"),
         "cities_count", "countries_count", "revenue_rank",
     )
 
@@ -240,33 +269,41 @@ def sales_by_suppliers(star: Star) -> DataFrame:
         per_key.join(suppliers, "supplier_key", "left")
         .join(prices, "product_key", "left")
         .groupBy("supplier_name")
-        .agg(*_rollup(
-            F.sum(_attribute("product_price") * F.col("_rows")).alias("_price_sum"),
-            F.sum(F.when(F.col("product_price").isNotNull(), F.col("_rows"))).alias("_price_n"),
+        .agg(*rollup(
+            *weighted_sums("product_price", "_rows", "_price"),
             F.count_distinct("product_key").alias("products_count"),
             F.count_distinct("supplier_city").alias("cities_count"),
             F.count_distinct("supplier_country").alias("countries_count"),
         ))
     )
-    g = with_dense_rank(g, "_revenue", "revenue_rank")
+    g = with_dense_rank(g.withColumn("total_revenue", revenue()), "total_revenue", "revenue_rank")
     return g.select(
         surrogate_key("supplier_name").alias("report_supplier_key"),
         "supplier_name",
-        F.col("_revenue").cast("double").alias("total_revenue"),
+        "total_revenue",
         F.col("_units").alias("items_count"),
-        mean("_price_sum", "_price_n").alias("avg_product_price"),
+        weighted_mean("_price").alias("avg_product_price"),
         "products_count", "cities_count", "countries_count", "revenue_rank",
     )
 
 
+#: How each mart is built from a star.
+MARTS = {
+    "sales_by_products": sales_by_products,
+    "sales_by_customers": sales_by_customers,
+    "sales_by_time": sales_by_time,
+    "sales_by_stores": sales_by_stores,
+    "sales_by_suppliers": sales_by_suppliers,
+    "product_quality": product_quality,
+}
+MART_NAMES = tuple(MARTS)
+
+
 def build_marts(star: Star) -> dict[str, DataFrame]:
-    """All six marts over one star; the product grouping is shared by two of them."""
-    groups = product_groups(star)
+    """All six marts over one star; two of them share its product groups, which are kept once."""
+    groups = keep_rows(product_groups(star))
+    shared = {"sales_by_products": groups, "product_quality": groups}
     return {
-        "sales_by_products": sales_by_products(star, groups),
-        "sales_by_customers": sales_by_customers(star),
-        "sales_by_time": sales_by_time(star),
-        "sales_by_stores": sales_by_stores(star),
-        "sales_by_suppliers": sales_by_suppliers(star),
-        "product_quality": product_quality(star, groups),
+        name: build(star, shared[name]) if name in shared else build(star)
+        for name, build in MARTS.items()
     }

@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.tables import keep_rows
+
 _V, _B = "_rank_value", "_rank_bucket"
 
 
@@ -65,18 +67,16 @@ def _bucket_count(df: DataFrame) -> int:
     return max(2, int(conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def with_dense_ranks(df: DataFrame, ranks: list[Rank], *, buckets: int | None = None) -> DataFrame:
+def with_dense_ranks(df: DataFrame, ranks: list[Rank], *, buckets: int | None = None, kept: bool = False) -> DataFrame:
     """Append every rank in ``ranks`` to ``df`` without a single-task sort.
 
     Same results as :func:`with_dense_rank` for each entry. ``buckets`` is the
     number of value ranges (default: the shuffle partition count, or the
-    ``starmart.rank.buckets`` setting).
+    ``starmart.rank.buckets`` setting). ``kept`` says that ``df`` already reads
+    stored rows, which then are not stored again.
     """
-    from starmart.sources.tables import shared_dir
-
-    shared_dir(df.sparkSession)
     n = _bucket_count(df) if buckets is None else buckets
-    base = df.checkpoint(eager=True)
+    base = df if kept else keep_rows(df)
     cuts = _cut_points(base, list(dict.fromkeys(r.value for r in ranks)), n)
     out = base
     for r in ranks:

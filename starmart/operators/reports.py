@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.fill import fill_defaults
-from starmart.operators.marts import _group_share, sale_totals
-from starmart.operators.measures import exact, mean
+from starmart.operators.marts import group_share, revenue, rollup, sale_totals
+from starmart.operators.measures import sum_amounts
 from starmart.operators.ranking import Rank, with_dense_ranks
 from starmart.operators.star import Star
-from starmart.sources.tables import shared_dir
+from starmart.sources.tables import keep_rows
 
 
 def _totals_by(star: Star, dim: DataFrame, key: str, groups: list[str]) -> DataFrame:
@@ -23,12 +23,7 @@ def _totals_by(star: Star, dim: DataFrame, key: str, groups: list[str]) -> DataF
     return (
         per_key.join(dim.select(key, *groups), key, "left")
         .groupBy(*groups)
-        .agg(
-            F.sum("_revenue").alias("_revenue"),
-            F.sum("_amounts").alias("_amounts"),
-            F.sum("_rows").alias("_rows"),
-            F.sum("_units").alias("_units"),
-        )
+        .agg(*rollup())
     )
 
 
@@ -37,7 +32,7 @@ def sales_by_store_location(star: Star) -> DataFrame:
     g = _totals_by(star, star.dim_store, "store_key", ["store_country", "store_city"])
     return g.select(
         "store_country", "store_city",
-        F.col("_revenue").cast("double").alias("total_revenue"),
+        revenue().alias("total_revenue"),
         F.col("_rows").alias("sales_count"),
         F.col("_units").alias("total_quantity"),
     )
@@ -48,7 +43,7 @@ def sales_by_supplier_country(star: Star) -> DataFrame:
     g = _totals_by(star, star.dim_supplier, "supplier_key", ["supplier_country"])
     return g.select(
         "supplier_country",
-        F.col("_revenue").cast("double").alias("total_revenue"),
+        revenue().alias("total_revenue"),
         F.col("_rows").alias("sales_count"),
         F.col("_units").alias("total_quantity"),
     )
@@ -56,18 +51,23 @@ def sales_by_supplier_country(star: Star) -> DataFrame:
 
 def average_sale_by_store_country(star: Star) -> DataFrame:
     """Mean recorded amount and number of amounts per store country."""
-    g = _totals_by(star, star.dim_store, "store_key", ["store_country"])
-    return g.select(
-        "store_country",
-        mean("_revenue", "_amounts").alias("avg_amount"),
-        F.col("_amounts").alias("amount_count"),
+    per_key = star.fact_sales.groupBy("store_key").agg(
+        F.sum("sale_total_price").alias("_sum"), F.count("sale_total_price").alias("_amounts")
+    )
+    return (
+        per_key.join(star.dim_store.select("store_key", "store_country"), "store_key", "left")
+        .groupBy("store_country")
+        .agg(
+            F.try_divide(F.sum("_sum"), F.sum("_amounts")).alias("avg_amount"),
+            F.sum("_amounts").alias("amount_count"),
+        )
     )
 
 
 def seller_revenue(fact: DataFrame) -> DataFrame:
     """Per seller key: exact sum of amounts and of units."""
     return fact.groupBy("seller_key").agg(
-        F.sum(exact("sale_total_price")).cast("double").alias("total_revenue"),
+        sum_amounts("sale_total_price").alias("total_revenue"),
         F.sum(F.col("sale_quantity").cast("bigint")).alias("total_quantity"),
     )
 
@@ -87,17 +87,14 @@ def customers_per_store(fact: DataFrame) -> DataFrame:
 
 def product_revenue_rank(fact: DataFrame) -> DataFrame:
     """Every product key with its exact revenue and dense revenue rank."""
-    g = fact.groupBy("product_key").agg(F.sum(exact("sale_total_price")).alias("_revenue"))
-    g = with_dense_ranks(g, [Rank("_revenue", "revenue_rank")])
-    return g.select(
-        "product_key", F.col("_revenue").cast("double").alias("total_revenue"), "revenue_rank"
-    )
+    g = fact.groupBy("product_key").agg(sum_amounts("sale_total_price").alias("total_revenue"))
+    return with_dense_ranks(g, [Rank("total_revenue", "revenue_rank")])
 
 
 def country_customer_headcount(customers: DataFrame) -> DataFrame:
     """Each customer row with the number of customer keys in its country."""
     base = customers.select("customer_key", "customer_country")
-    return _group_share(base, ["customer_country"], F.count(F.lit(1)), "country_customer_count")
+    return group_share(base, ["customer_country"], F.count(F.lit(1)), "country_customer_count")
 
 
 def approx_store_reach(star: Star, rsd: float = 0.01) -> DataFrame:
@@ -118,9 +115,16 @@ def approx_store_reach(star: Star, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_supplier_reach(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Per supplier name: exact units, estimated distinct products, cities and countries."""
-    per_key = sale_totals(star.fact_sales, "supplier_key", "product_key")
+def approx_supplier_reach(star: Star, rsd: float = 0.01, log2_registers: int = 14) -> DataFrame:
+    """Per supplier name: exact units, estimated distinct products, cities and countries.
+
+    Products are sketched per supplier key before the shuffle, with a standard
+    error of about 1 / sqrt(2^log2_registers), and namesakes merge their sketches.
+    """
+    per_key = star.fact_sales.groupBy("supplier_key").agg(
+        F.sum(F.col("sale_quantity").cast("bigint")).alias("_units"),
+        F.hll_sketch_agg("product_key", log2_registers).alias("_products"),
+    )
     suppliers = star.dim_supplier.select(
         "supplier_key", "supplier_name", "supplier_city", "supplier_country"
     )
@@ -129,7 +133,7 @@ def approx_supplier_reach(star: Star, rsd: float = 0.01) -> DataFrame:
         .groupBy("supplier_name")
         .agg(
             F.sum("_units").alias("items_count"),
-            F.approx_count_distinct("product_key", rsd).cast("double").alias("approx_products"),
+            F.hll_sketch_estimate(F.hll_union_agg("_products")).cast("double").alias("approx_products"),
             F.approx_count_distinct("supplier_city", rsd).cast("double").alias("approx_cities"),
             F.approx_count_distinct("supplier_country", rsd).cast("double").alias("approx_countries"),
         )
@@ -236,19 +240,9 @@ def yearly_trend(months: DataFrame) -> DataFrame:
     return fill_defaults(months).select("year", "year_revenue").distinct()
 
 
-def _stored(dimension: DataFrame) -> DataFrame:
-    """The dimension, checkpointed in shared storage.
-
-    Joined to an aggregate, the sales of one hot key would all meet in one
-    task; joined to stored rows, Spark splits them at run time.
-    """
-    shared_dir(dimension.sparkSession)
-    return dimension.checkpoint()
-
-
 def sales_with_product(star: Star) -> DataFrame:
     """Every sale with its product's attributes; unmatched sales keep NULLs."""
-    products = _stored(star.dim_product.select(
+    products = keep_rows(star.dim_product.select(
         "product_key", "product_name", "product_category", "product_price",
         "product_rating", "product_reviews",
     ))
@@ -262,10 +256,10 @@ def sales_with_product(star: Star) -> DataFrame:
 
 def sales_with_supplier_and_product(star: Star) -> DataFrame:
     """Every sale with supplier, then product attributes; unmatched sales keep NULLs."""
-    suppliers = _stored(star.dim_supplier.select(
+    suppliers = keep_rows(star.dim_supplier.select(
         "supplier_key", "supplier_name", "supplier_city", "supplier_country"
     ))
-    products = _stored(star.dim_product.select("product_key", "product_name", "product_price"))
+    products = keep_rows(star.dim_product.select("product_key", "product_name", "product_price"))
     return (
         star.fact_sales.select("sale_key", "supplier_key", "product_key", "sale_total_price")
         .join(suppliers, "supplier_key", "left")

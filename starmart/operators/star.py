@@ -138,19 +138,27 @@ STAR_TABLES = tuple(d.name for d in ENTITY_DIMENSIONS) + ("dim_date", "fact_sale
 
 
 def build_dimension(typed: DataFrame, dim: Dimension) -> DataFrame:
-    """One row per distinct key, attributes from the lowest-raw_id sale under it.
+    """One row per distinct key, attributes from the lowest-raw_id sale under it."""
+    return first_sales(typed, dim).drop("first_sale")
+
+
+def first_sales(typed: DataFrame, dim: Dimension) -> DataFrame:
+    """The dimension's rows, each with ``first_sale``, the raw_id its attributes come from."""
+    columns = [F.col(src).alias(out) for out, src in dim.columns]
+    return earliest_rows(
+        typed.select(dim.key_column().alias(dim.key), F.col("raw_id").alias("first_sale"), *columns), dim
+    )
+
+
+def earliest_rows(rows: DataFrame, dim: Dimension) -> DataFrame:
+    """Per key the row with the lowest ``first_sale``.
 
     Only the dimension's own fields are projected before the shuffle, and the
     ``min_by`` aggregate combines map-side, so a hot key costs one row per
     map task rather than one row per sale.
     """
-    row = F.struct(*[F.col(src).alias(out) for out, src in dim.columns])
-    return (
-        typed.select(dim.key_column().alias(dim.key), "raw_id", row.alias("_row"))
-        .groupBy(dim.key)
-        .agg(F.min_by("_row", "raw_id").alias("_row"))
-        .select(dim.key, "_row.*")
-    )
+    row = F.struct("first_sale", *[out for out, _ in dim.columns])
+    return rows.groupBy(dim.key).agg(F.min_by(row, "first_sale").alias("_row")).select(dim.key, "_row.*")
 
 
 def dim_customer(typed: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ runs the job into a fresh warehouse root under the cluster's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import staging
-from starmart.plans import warehouse
-from starmart.plans.reports import LATE, landing
-from starmart.sources.landing import read_landing, table_path
-from starmart.sources.tables import new_root, read_stored, write_table
+from starmart.plans import incremental, loading, warehouse
+from starmart.plans.reports import LATE, OFFLINE, RAW, landing
+from starmart.sources.landing import read_landing, read_table, table_path
+from starmart.sources.tables import new_root, read_stored, table_location, write_table
 
 
 def combined_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +57,22 @@ def append_to_landing(spark: SparkSession, batch: DataFrame, root: str) -> None:
     write_table(batch.join(stored, "raw_id", "left_anti"), root, "landing", mode="append")
 
 
+def export_files_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the branches' export files into landing and refresh the warehouse from it; sales_by_products."""
+    root = new_root(spark, "warehouse")
+    loading.load_csv_exports(spark, read_table(spark, tables_dir, loading.INBOX_TABLE), root)
+    warehouse.refresh_warehouse(spark, read_landing(spark, table_location(root, loading.LANDING)), root)
+    return read_stored(spark, root, "sales_by_products")
+
+
+def mart_incremental_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landing table, the late batch and the offline tills' sales in turn; sales_by_suppliers."""
+    root = new_root(spark, "warehouse")
+    for table in (RAW, LATE, OFFLINE):
+        incremental.merge_batch(spark, read_landing(spark, table_path(tables_dir, table)), root)
+    return incremental.current_mart(spark, root, "sales_by_suppliers")
+
+
 def incremental_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star of the first batch, then merge the late batch into it."""
     root = new_root(spark, "warehouse")
@@ -90,6 +107,19 @@ def streaming_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/landing").select(*stream.landing_rows(source).columns)
 
 
+def streaming_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the offline tills' sales into the star as a stream; dim_product with each product's sales."""
+    from starmart.streaming import landing as stream
+    from starmart.streaming.star import merge_stream
+
+    root = new_root(spark, "warehouse")
+    incremental.merge_batch(spark, landing(spark, tables_dir), root)
+    merge_stream(stream.read_batches(spark, table_path(tables_dir, OFFLINE)), root, f"{root}/progress")
+    star = incremental.current_star(spark, root)
+    sales = star.fact_sales.groupBy("product_key").agg(F.count(F.lit(1)).alias("sales_count"))
+    return star.dim_product.join(sales, "product_key")
+
+
 def streaming_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the first batch, stream the late one in, keep the marts current; sales_by_time."""
     from starmart.streaming import landing as stream

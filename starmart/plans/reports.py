@@ -14,13 +14,16 @@ from starmart.functions import calendar, keys
 from starmart.functions.fill import fill_defaults
 from starmart.functions.parse import parse_date, parse_double, parse_integer
 from starmart.operators import marts, reports, staging, star
+from starmart.operators.identities import merge_identities
 from starmart.operators.ranking import Rank, with_dense_ranks
 from starmart.operators.star import CUSTOMER, STORE, Star
 from starmart.schema import DATE_FIELDS, DOUBLE_FIELDS, INTEGER_FIELDS
 from starmart.sources.landing import read_landing, table_path
+from starmart.sources.tables import keep_rows
 
 RAW = "pet_sales_raw"
 LATE = "pet_sales_late"
+OFFLINE = "pet_sales_offline"
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +175,10 @@ def observed_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.distinct_sale_dates(typed(spark, tables_dir))
 
 
+def customer_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge_identities(keep_rows(customer_dimension(spark, tables_dir)))
+
+
 def source_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.customer_id_map(customer_dimension(spark, tables_dir))
 
@@ -234,16 +241,14 @@ def product_key_revenue_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ascending_rating_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = marts.product_groups(lazy_star(spark, tables_dir))
-    g = with_dense_ranks(g, [Rank("_rating_mean", "rating_rank_asc", descending=False, nulls_first=True)])
+    g = with_dense_ranks(g, [Rank("avg_rating", "rating_rank_asc", descending=False, nulls_first=True)])
     return g.select("product_name", "product_category", "avg_rating", "rating_rank_asc")
 
 
 def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = marts.product_groups(lazy_star(spark, tables_dir))
-    g = marts._group_share(g, ["product_category"], F.sum("_revenue"), "_category_revenue")
-    return g.select(
-        "product_name", "product_category", "total_revenue",
-        F.col("_category_revenue").cast("double").alias("category_revenue"),
+    return marts.with_category_revenue(g).select(
+        "product_name", "product_category", "total_revenue", "category_revenue"
     )
 
 
@@ -282,11 +287,11 @@ def most_reviewed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_selling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_products(products_mart(spark, tables_dir))
+    return reports.top_products(marts.product_groups(lazy_star(spark, tables_dir)))
 
 
 def biggest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_customers(customers_mart(spark, tables_dir))
+    return reports.top_customers(marts.customer_groups(lazy_star(spark, tables_dir)))
 
 
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,7 +307,8 @@ def highest_revenue_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def best_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_rated_products(quality_mart(spark, tables_dir))
+    groups = keep_rows(marts.product_groups(lazy_star(spark, tables_dir)))
+    return reports.top_rated_products(marts.with_rating_correlation(groups))
 
 
 def product_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,11 +316,11 @@ def product_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_revenue_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_category(products_mart(spark, tables_dir))
+    return reports.revenue_by_category(category_revenue(spark, tables_dir))
 
 
 def customer_count_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customers_by_country(customers_mart(spark, tables_dir))
+    return reports.customers_by_country(marts.customer_groups(lazy_star(spark, tables_dir)))
 
 
 def revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.fill import fill_defaults
 from starmart.operators.marts import MART_NAMES, build_marts
-from starmart.operators.measures import exact
+from starmart.operators.measures import sum_amounts
 from starmart.operators.staging import typed_sales
 from starmart.operators.star import (
     ENTITY_DIMENSIONS,
@@ -156,13 +156,13 @@ def integrity_report(spark: SparkSession, landing: DataFrame, root: str) -> Data
     for name, key in keys:
         dim_keys = getattr(star, name).select(key).distinct()
         checks.append(named(
-            fact.where(F.col(key).isNotNull()).select(key)
+            fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
             .join(dim_keys, key, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations")),
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")),
             f"fk_{name.removeprefix('dim_')}",
         ))
 
-    fact_total = fact.agg(F.sum(exact("sale_total_price")).cast("double").alias("t"))
+    fact_total = fact.agg(sum_amounts("sale_total_price").alias("t"))
     revenue_columns = {
         "sales_by_products": "total_revenue", "sales_by_customers": "total_purchase_amount",
         "sales_by_time": "total_revenue", "sales_by_stores": "total_revenue",

@@ -45,22 +45,27 @@ class JdbcSettings:
     partitions: int = DEFAULT_PARTITIONS
 
     @classmethod
-    def from_conf(cls, spark: SparkSession) -> "JdbcSettings":
-        """Settings from the session configuration; a missing required key is an error."""
+    def from_conf(cls, spark: SparkSession, database: str | None = None) -> "JdbcSettings":
+        """Settings from the session configuration; a missing required key is an error.
+
+        With several databases, each has settings under its own name, such as
+        ``spark.starmart.jdbc.marts.url``.
+        """
         conf = spark.conf
+        prefix = PREFIX + (f"{database}." if database else "")
 
         def required(key: str) -> str:
-            value = conf.get(PREFIX + key, None)
+            value = conf.get(prefix + key, None)
             if value is None:
-                raise ValueError(f"set {PREFIX}{key} to connect to the database")
+                raise ValueError(f"set {prefix}{key} to connect to the database")
             return value
 
         return cls(
             url=required("url"),
             user=required("user"),
             password=required("password"),
-            driver=conf.get(PREFIX + "driver", None) or None,
-            partitions=int(conf.get(PREFIX + "partitions", str(DEFAULT_PARTITIONS))),
+            driver=conf.get(prefix + "driver", None) or None,
+            partitions=int(conf.get(prefix + "partitions", str(DEFAULT_PARTITIONS))),
         )
 
     def options(self) -> dict[str, str]:
@@ -126,6 +131,11 @@ def replace_table(
     writer.save()
 
 
+def count_rows(spark: SparkSession, settings: JdbcSettings, table: str) -> int:
+    """Number of rows of a database table, counted by the database."""
+    return int(_reader(spark, settings).option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0])
+
+
 def read_table_jdbc(spark: SparkSession, settings: JdbcSettings, table: str, schema: T.StructType) -> DataFrame:
     """A database table read back as ``schema`` (names matched case-insensitively)."""
     df = _reader(spark, settings).option("dbtable", table).load()

@@ -39,6 +39,16 @@ def new_root(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def keep_rows(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` kept in shared storage, for plans that read them more than once.
+
+    Joined to an aggregate, the sales of one hot key would all meet in one
+    task; joined to kept rows, Spark splits them at run time.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 

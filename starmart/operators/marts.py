@@ -16,6 +16,8 @@ needs no rank does not pay for one.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -299,11 +301,15 @@ MARTS = {
 MART_NAMES = tuple(MARTS)
 
 
-def build_marts(star: Star) -> dict[str, DataFrame]:
-    """All six marts over one star; two of them share its product groups, which are kept once."""
-    groups = keep_rows(product_groups(star))
+def build_marts(star: Star, totals: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All six marts over one star; two of them share its product groups, which are kept once.
+
+    ``totals`` may name for each mart partial totals to use in place of the fact.
+    """
+    stars = {name: replace(star, fact_sales=totals[name]) if totals else star for name in MARTS}
+    groups = keep_rows(product_groups(stars["sales_by_products"]))
     shared = {"sales_by_products": groups, "product_quality": groups}
     return {
-        name: build(star, shared[name]) if name in shared else build(star)
+        name: build(stars[name], shared[name]) if name in shared else build(stars[name])
         for name, build in MARTS.items()
     }

@@ -21,7 +21,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.marts import MARTS, sale_totals
+from starmart.operators.marts import MARTS, build_marts, sale_totals
 from starmart.operators.staging import typed_sales
 from starmart.operators.star import (
     ENTITY_DIMENSIONS,
@@ -104,7 +104,14 @@ def current_star(spark: SparkSession, root: str) -> Star:
     )
 
 
+def current_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All six marts over all sales merged so far, from partial totals instead of the fact."""
+    version = current_version(spark, root)
+    totals = {mart: _added(spark, root, table, version) for mart, table in MART_TOTALS.items()}
+    return build_marts(current_star(spark, root), totals)
+
+
 def current_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One mart over all sales merged so far, from partial totals instead of the fact."""
+    """One of the marts over all sales merged so far."""
     totals = _added(spark, root, MART_TOTALS[name], current_version(spark, root))
     return MARTS[name](replace(current_star(spark, root), fact_sales=totals))

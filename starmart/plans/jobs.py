@@ -123,10 +123,10 @@ def streaming_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the first batch, stream the late one in, keep the marts current; sales_by_time."""
     from starmart.streaming import landing as stream
+    from starmart.streaming.star import merge_stream
 
     root = new_root(spark, "warehouse")
+    incremental.merge_batch(spark, landing(spark, tables_dir), root)
     source = stream.read_batches(spark, table_path(tables_dir, LATE))
-    stream.refresh_marts_stream(
-        source, landing(spark, tables_dir), root, f"{root}/streamed_landing", f"{root}/progress"
-    )
-    return spark.read.parquet(f"{root}/sales_by_time")
+    merge_stream(source, root, f"{root}/progress", marts_root=f"{root}/marts")
+    return read_stored(spark, f"{root}/marts", "sales_by_time")

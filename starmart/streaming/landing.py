@@ -1,20 +1,11 @@
 """Late sales arriving as a stream of Parquet files.
 
-Two streaming jobs read a folder (or file) of landing batches with the
-Parquet file source, which records the files each micro-batch took in its
-checkpoint, so a restart resumes exactly where the last committed batch
-ended:
-
-* ``ingest_stream`` appends every row to a landing table through the
-  Parquet file sink. The sink's own commit log makes the append
-  exactly-once: a batch replayed after a stop is written under the same
-  batch id and readers see only committed files.
-* ``refresh_marts_stream`` keeps the warehouse current: each micro-batch is
-  stored under its own ``batch_id`` folder of the streamed landing table
-  (a replay rewrites the same folder), then the star and the six marts are
-  rebuilt from every landing row so far. The result is the batch build over
-  all rows whatever order or split the rows arrived in; no watermark is set,
-  so no row is dropped for arriving late.
+A folder (or file) of landing batches is read with the Parquet file source,
+which records the files each micro-batch took in its checkpoint, so a restart
+resumes exactly where the last committed batch ended. ``ingest_stream`` appends
+every row to a landing table through the Parquet file sink. The sink's own
+commit log makes the append exactly-once: a batch replayed after a stop is
+written under the same batch id and readers see only committed files.
 """
 
 from __future__ import annotations
@@ -22,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.staging import union_batches
-from starmart.plans import warehouse
 from starmart.schema import RECORD_FIELDS
 
 
@@ -70,39 +59,3 @@ def ingest_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
         .start(sink)
     )
     query.awaitTermination()
-
-
-def streamed_landing(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Rows stored by ``refresh_marts_stream`` so far (None before the first batch)."""
-    try:
-        return spark.read.parquet(folder)
-    except Exception as exc:  # no batch stored yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return None
-        raise
-
-
-def refresh_marts_stream(
-    stream: DataFrame, base: DataFrame, root: str, landing_folder: str, checkpoint: str
-) -> None:
-    """Store each micro-batch, then rebuild the star and marts under ``root`` from all rows.
-
-    ``base`` is the landing table loaded before the stream started. The
-    streamed rows are kept under ``landing_folder``/batch_id=N, one folder
-    per micro-batch, overwritten whole if the batch is replayed.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{landing_folder}/batch_id={batch_id}")
-        streamed = streamed_landing(spark, landing_folder)
-        landing = base if streamed is None else union_batches(base, streamed)
-        warehouse.refresh_warehouse(spark, landing, root)
-
-    query = (
-        landing_rows(stream).writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()

@@ -11,9 +11,11 @@ from starmart.functions.fill import fill_defaults
 from starmart.operators.marts import MART_NAMES, build_marts
 from starmart.operators.staging import typed_sales, union_batches
 from starmart.operators.star import Star
+from starmart.plans import incremental
 from starmart.schema import RECORD_FIELDS
 from starmart.sources.landing import read_landing, table_path
 from starmart.streaming import landing as stream
+from starmart.streaming.star import merge_stream
 from tests.helpers import assert_same_rows
 
 LANDING_OUT = ["raw_id", *RECORD_FIELDS, "loaded_at"]
@@ -57,16 +59,15 @@ def test_marts_equal_batch_build_over_both_tables(spark, sf001, tmp_path):
     base = read_landing(spark, table_path(sf001, "pet_sales_raw"))
     in_dir = str(tmp_path / "in")
     root = str(tmp_path / "wh")
-    args = (base, root, f"{root}/streamed_landing", f"{root}/progress")
-    _arrive(numbered, in_dir, [(1, 2)])
-    stream.refresh_marts_stream(stream.read_batches(spark, in_dir, 1), *args)
-    _arrive(numbered, in_dir, [(2, 5)])
-    stream.refresh_marts_stream(stream.read_batches(spark, in_dir, 1), *args)
+    incremental.merge_batch(spark, base, root)
+    for parts in [(1, 2)], [(2, 5)]:
+        _arrive(numbered, in_dir, parts)
+        merge_stream(stream.read_batches(spark, in_dir, 1), root, f"{root}/progress", marts_root=f"{root}/marts")
 
     both = union_batches(base, read_landing(spark, table_path(sf001, "pet_sales_late")))
     expected = build_marts(Star.from_typed(typed_sales(both)))
     for name in MART_NAMES:
-        got = spark.read.parquet(f"{root}/{name}")
+        got = spark.read.parquet(f"{root}/marts/{name}")
         want = fill_defaults(expected[name])
         assert got.columns == want.columns, name
         assert_same_rows(got.collect(), want.collect())

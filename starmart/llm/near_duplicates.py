@@ -19,7 +19,7 @@ threshold if they share one of their rarest shingles, so
 Equal sets count as one from the start. Documents of fewer than five words
 have one shingle, all their words. NULL, empty and blank texts have none and
 are linked with nothing; rows without a ``doc_id`` are left out of the search.
-Rows that repeat a ``doc_id`` must repeat its text.
+Rows that repeat a ``doc_id`` with another text are compared by their own texts.
 """
 
 from __future__ import annotations
@@ -94,6 +94,11 @@ def _prefix_length(n: int) -> int:
     return n + (-SIMILAR_PERCENT * n) // 100 + 1
 
 
+def _set_name(shingles: np.ndarray) -> int:
+    """One number for a whole set, the same for equal sets."""
+    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
+
+
 def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
     """For each of ``bits`` (a power of two) hash buckets whether it holds an odd number of shingles, packed."""
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
@@ -112,7 +117,7 @@ def _profiles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 sizes, names, parities, fine, prefixes, seen = [], [], [], [], [], set()
                 for shingles in _ranked_sets(part, ranks):
                     n = len(shingles)
-                    name = int(mix(np.array([mix(shingles).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]) if n else None
+                    name = _set_name(shingles) if n else None
                     first = n > 0 and name not in seen
                     seen.add(name)
                     sizes.append(n)
@@ -173,9 +178,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, ranks: np.ndar
     def whole(batches):
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                found = [s.tobytes() for s in _ranked_sets(part, ranks)]
                 names = batch.column(0).slice(part.first_row, part.rows)
-                yield pa.RecordBatch.from_arrays([names, pa.array(found, pa.binary())], ["set_id", "shingles"])
+                # Another text under the same doc_id is another set; a repeated row is sent once more at most.
+                found = {name: s.tobytes() for name, s in zip(names.to_pylist(), _ranked_sets(part, ranks)) if name == _set_name(s)}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["set_id", "shingles"]
+                )
 
     texts = docs.select("doc_id", F.col("text").cast("string")).join(holders, F.col("doc_id") == F.col("holder"))
     write_table(texts.select("set_id", "text").mapInArrow(whole, "set_id bigint, shingles binary"), root, f"{name}_sets")
@@ -211,13 +219,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     write_table(sets, root, "sets")
     sets = read_stored(spark, root, "sets")
 
-    # Members of each shingle's list, without the pivot; lists of one member vanish.
+    # Members of each shingle's list, without the pivot; lists of one member vanish. Pivots are combined
+    # before the shuffle and stored before the join, so Spark can split a list that very many sets are in.
     entries = known.where("prefix is not null").select(
         "set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle")
     )
-    in_list = Window.partitionBy("shingle").orderBy("at", "set_id")
-    entries = entries.withColumn("pivot", F.first(F.struct("set_id", "n", "at")).over(in_list))
-    write_table(entries.where("set_id != pivot.set_id"), root, "lists")
+    pivots = entries.groupBy("shingle").agg(
+        F.min(F.struct("at", "set_id", "n")).alias("pivot"), F.max("set_id").alias("hi"), F.min("set_id").alias("lo")
+    )
+    write_table(pivots.where("lo != hi").select("shingle", "pivot"), root, "pivots")
+    lists = entries.join(read_stored(spark, root, "pivots"), "shingle").where("set_id != pivot.set_id")
+    write_table(lists, root, "lists")
     lists = read_stored(spark, root, "lists")
 
     near = _position_filter(F.col("n"), F.col("at"), F.col("pivot.n"), F.col("pivot.at"))

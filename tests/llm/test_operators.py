@@ -88,6 +88,14 @@ def test_near_duplicates_match_plain_version(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
 
 
+def test_texts_under_one_id_are_compared_by_themselves(spark):
+    a, b = (" ".join(f"{c}{k}" for k in range(60)) for c in "ab")
+    rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (4, b), (4, b)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = sorted((r.doc_id, r.component_id) for r in near_duplicates.similar_documents(docs).collect())
+    assert got == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (4, 1)]
+
+
 def test_codec_matches_library_and_round_trips(docs, texts):
     library = Tokenizer.from_file(bpe.default_vocabulary())
     codec = bpe.load_codec()

@@ -5,16 +5,16 @@ many words (a window) holds nine five-word runs; the one with the smallest
 hash is its anchor (winnowing), so equal windows always have equal anchors.
 
 1. **Seed.** Each task lists its documents' anchors. Neighbouring windows that
-   share an anchor travel together as one row, which is the anchor extended
+   share an anchor travel together as one run, which is the anchor extended
    both ways as far as it decides.
-2. **Join.** Rows meet on their anchor, in order of ``doc_id``. A window that
-   an earlier document of the group also has is a repeat.
+2. **Join.** Runs meet in the bucket of their anchor. A window whose full
+   64-bit hash an earlier document also has is a repeat.
 3. **Extend.** Overlapping repeats of a document merge into maximal passages.
 
 A task first settles repeats among its own documents and sends only the
-earliest copy of a window, so an anchor that a third of all documents hold
-costs one row per slice of text. Groups are read in sorted order as a stream
-that remembers one entry per distinct window of the current anchor.
+earliest copy of a window, so a passage that a third of all documents hold
+is sent once per slice of text. All runs of a slice for one bucket are packed
+into one row. Buckets are read in sorted order, each of them once.
 
 ``doc_id`` has to identify a text: rows that repeat an id are treated alike
 and never count as copies of each other. Rows without an id, and NULL, empty
@@ -25,6 +25,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text_batches import find_words, mix, repeated, run_hashes, sums_by_row, text_slices
+from starmart.llm.text_batches import Words, find_words, mix, repeated, run_hashes, runs_within_rows, sums_by_row, text_slices
 
 MIN_WORDS = 13
 ANCHOR_WORDS = 5
 SEED_SLICE_BYTES = 4 << 20
+#: Anchors are dealt into so many buckets a shuffle partition; one bucket at a time is in memory.
+BUCKETS_PER_PARTITION = 16
 
-_SEEDS = "anchor bigint, doc_id bigint, at int, n int, windows binary"
+#: Neighbouring windows of one anchor: document, first word, and how many; below zero if they are known to be repeats.
+_RUN = np.dtype([("doc_id", "<i8"), ("at", "<i4"), ("n", "<i4")])
+_SEEDS = "bucket int, runs binary, windows binary"
 _PASSAGES = "doc_id bigint, passage bigint"
 _DIGEST = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
 
@@ -55,97 +61,96 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _held_before(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Which entries have a key that an entry with a smaller owner has too; owners ascend for each key."""
+    """Which entries have a key that an entry with a smaller owner has too."""
     out = np.zeros(len(keys), dtype=bool)
     twice = np.flatnonzero(repeated(keys))
     if len(twice):
-        _, first, group = np.unique(keys[twice], return_index=True, return_inverse=True)
-        out[twice] = owners[twice[first]][group] < owners[twice]
+        found, group = np.unique(keys[twice], return_inverse=True)
+        least = np.full(len(found), np.iinfo(np.int64).max)
+        np.minimum.at(least, group, owners[twice])
+        out[twice] = least[group] < owners[twice]
     return out
 
 
-def _seed_rows(batches) -> Iterator[pa.RecordBatch]:
+def _window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word, hash and anchor of every window that lies in one row."""
+    rows, at, windows = runs_within_rows(words, MIN_WORDS)
+    short = run_hashes(words.hashes, ANCHOR_WORDS)
+    anchors = short[at]
+    for k in range(1, MIN_WORDS - ANCHOR_WORDS + 1):
+        np.minimum(anchors, short[at + k], out=anchors)
+    return rows, at, windows, anchors
+
+
+def _seed_rows(batches, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Per slice of text and bucket of anchors: the runs of windows, and the windows' full hashes."""
     for batch in batches:
-        order = batch.column(0).to_numpy(zero_copy_only=False)
-        if np.any(order[1:] < order[:-1]):
-            batch = batch.take(pc.sort_indices(batch.column(0)))
         for part in text_slices(batch.column(1), SEED_SLICE_BYTES):
             ids = batch.column(0).to_numpy(zero_copy_only=False)[part.first_row : part.first_row + part.rows]
             words = find_words(part)
-            windows = run_hashes(words.hashes, MIN_WORDS)
-            rows = words.rows()[: len(windows)]
-            at = np.flatnonzero(words.bounds[rows + 1] - np.arange(len(windows)) >= MIN_WORDS)
+            rows, at, windows, anchors = _window_anchors(words)
             if not len(at):
                 continue
-            short = run_hashes(words.hashes, ANCHOR_WORDS)
-            anchors = short[: len(windows)].copy()
-            for k in range(1, MIN_WORDS - ANCHOR_WORDS + 1):
-                np.minimum(anchors, short[k : k + len(windows)], out=anchors)
-            rows, anchors, windows = rows[at], anchors[at], windows[at]
             owners = ids[rows]
             known = _held_before(windows, owners)
             anchors[known] = 0
             # `at` jumps by one inside a row only, so windows of a run are neighbours in the text.
-            first, length = _runs(rows, anchors, at - np.arange(len(at)))
-            short_hashes = (windows & np.uint64(0xFFFFFFFF)).astype("<u4")
-            settled = known[first]
-            sizes = np.where(settled, 0, length * 4)
-            data = short_hashes[~known]
-            offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
-            binary = pa.Array.from_buffers(
-                pa.binary(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())]
-            )
+            first, length = _runs(rows, known, anchors, at - np.arange(len(at)))
             start = at[first] - words.bounds[rows[first]]
             # Settled repeats need no partner; spread them by their place.
-            key = np.where(settled, mix(owners[first].astype(np.uint64) + start.astype(np.uint64)), anchors[first])
+            key = np.where(known[first], mix(owners[first].astype(np.uint64) + start.astype(np.uint64)), anchors[first])
+            bucket = (mix(key) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            bucket, first, length = bucket[order], first[order], length[order]
+            sent = np.where(known[first], 0, length)
+            runs = np.empty(len(order), dtype=_RUN)
+            runs["doc_id"], runs["at"], runs["n"] = owners[first], start[order], np.where(known[first], -length, length)
+            data = windows[np.repeat(first - np.cumsum(sent) + sent, sent) + np.arange(sent.sum())]
+            begin, size = _runs(bucket)
+            raw = runs.view(np.uint8).reshape(len(runs), _RUN.itemsize)
+            ends = np.r_[0, np.cumsum(sent)[begin + size - 1]] * 8
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(owners[first]), pa.array(start.astype(np.int32)),
-                 pa.array(length.astype(np.int32)), binary],
-                ["anchor", "doc_id", "at", "n", "windows"],
+                [
+                    pa.array(bucket[begin]),
+                    # Bytes of one place stand together, so that leading zeros compress.
+                    pa.array([raw[a : a + n].T.tobytes() for a, n in zip(begin, size)], pa.binary()),
+                    pa.Array.from_buffers(
+                        pa.binary(), len(begin), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())]
+                    ),
+                ],
+                ["bucket", "runs", "windows"],
             )
 
 
 def _repeats(batches) -> Iterator[pa.RecordBatch]:
-    """Passages of windows that an earlier document of the same anchor holds; rows come sorted by anchor, doc_id."""
-    last_anchor, last_keys, last_owners = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        anchor, doc, at, n = (batch.column(k).to_numpy() for k in range(4))
-        column = batch.column(4)
-        offsets = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1]
-        sent = np.diff(offsets) // 4
-        values = np.frombuffer(column.buffers()[2] or b"", dtype="<u4", count=offsets[-1] // 4)[offsets[0] // 4 :]
-        rows = np.repeat(np.arange(len(sent)), sent)
-        keys = mix(anchor.view(np.uint64)[rows] + values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        owners = doc[rows]
-        before = len(last_keys) if last_anchor == anchor[0] else 0
-        all_keys, all_owners = np.r_[last_keys[:before], keys], np.r_[last_owners[:before], owners]
-        held = _held_before(all_keys, all_owners)[before:]
-
-        settled = np.flatnonzero(sent == 0)
-        places = np.arange(len(rows)) - np.r_[0, np.cumsum(sent)][rows] + at[rows]
-        rows, places = rows[held], places[held]
-        first, length = _runs(rows, places - np.arange(len(places))) if len(rows) else (np.zeros(0, int), np.zeros(0, int))
-        starts = np.r_[places[first], at[settled]].astype(np.int64)
-        ends = starts + np.r_[length, n[settled]] + MIN_WORDS - 1
+    """Passages of windows that an earlier document holds too; rows come sorted by bucket."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for _, group in groupby(rows, key=itemgetter(0)):
+        _, packed, hashes = zip(*group)
+        raw = np.concatenate([np.frombuffer(p, dtype=np.uint8).reshape(_RUN.itemsize, -1) for p in packed], axis=1)
+        runs = np.ascontiguousarray(raw.T).view(_RUN).ravel()
+        doc, at, n = runs["doc_id"], runs["at"].astype(np.int64), runs["n"].astype(np.int64)
+        sent = np.maximum(n, 0)
+        of = np.repeat(np.arange(len(runs)), sent)
+        held = np.flatnonzero(_held_before(np.frombuffer(b"".join(hashes), dtype="<u8"), doc[of]))
+        of, places = of[held], held - (np.cumsum(sent) - sent - at)[of[held]]
+        first, length = _runs(of, places - np.arange(len(places))) if len(of) else (held, held)
+        settled = np.flatnonzero(n < 0)
+        starts = np.r_[places[first], at[settled]]
+        ends = starts + np.r_[length, -n[settled]] + MIN_WORDS - 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[doc[rows[first]], doc[settled]]), pa.array(starts << 32 | ends)], ["doc_id", "passage"]
+            [pa.array(np.r_[doc[of[first]], doc[settled]]), pa.array(starts << 32 | ends)], ["doc_id", "passage"]
         )
-        same = np.r_[np.ones(before, bool) & (anchor[-1] == last_anchor), anchor[-1] == np.repeat(anchor, sent)]
-        last_anchor = anchor[-1]
-        last_keys, first = np.unique(all_keys[same], return_index=True)
-        last_owners = all_owners[same][first]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document that repeats words of documents with smaller ids: the passages, as start << 32 | end in words."""
-    seeds = (
-        docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-        .select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-        .mapInArrow(_seed_rows, _SEEDS)
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("bigint"), F.col("text").cast("string")
     )
-    found = seeds.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_repeats, _PASSAGES)
+    seeds = texts.mapInArrow(lambda batches: _seed_rows(batches, buckets), _SEEDS)
+    found = seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, _PASSAGES)
     return found.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
 
 

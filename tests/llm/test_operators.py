@@ -68,6 +68,14 @@ def test_repeated_passages_match_plain_version(docs, texts):
         assert " ".join(WORD.findall(r.text or "")) == expected[r.doc_id][2]
 
 
+def test_passages_are_told_apart_by_their_whole_hash(spark):
+    # Made-up words; the first two windows share their anchor and the low 32 bits of their hash.
+    tail = " ".join(f"same{k}" for k in range(12))
+    rows = [(1, f"n117613 {tail}"), (2, f"n171792 {tail}"), (3, f"n171792 {tail} end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert {r.doc_id: r.n_removed for r in passages.passage_digests(docs).collect()} == {1: 0, 2: 0, 3: 13}
+
+
 def test_near_duplicates_match_plain_version(docs, texts):
     sets = {}
     for doc_id, text in texts.items():

@@ -34,7 +34,7 @@ SENTENCES = {
     "licensed under the apache license version 2 0": "apache-notice",
     "licensed under the apache license version 2 0 the license": "apache-notice",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
-    "license": "apache-header",
+    "license": "apache-notice",
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is "
     "basis without warranties or conditions of any kind either express or implied": "apache-warranty",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
@@ -67,7 +67,6 @@ RULES = [
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-grant", "mit-condition", "mit-warranty")),
     ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-header", "apache-warranty")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-2.0", ("gpl2-notice",)),
@@ -84,12 +83,16 @@ RULES = [
 REPLACED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Every known sentence holds one of these, so texts without them need no cutting.
 TRIGGERS = "(?i)licen[sc]e|permission|redistribution|warrant|copyright"
+#: Marks that end a sentence, but for those inside the GPL's and the MPL's notices ("free software; you can", "v. 2.0").
+SENTENCE_END = (
+    r"(?i)(?!(?<=free software)[;:]\s+you can|(?<=software foundation);\s+either version|(?<=\bv)\.\s+\d)[.!?:;](?=\s|$)"
+)
 
 
 def _sentences(text: Column) -> Column:
     """Normalised sentences of a text whose sentence ends are line breaks."""
     # A dot inside a version number does not end a sentence.
-    ended = F.regexp_replace(text, r"[.!?:;](?=\s|$)", "\n")
+    ended = F.regexp_replace(text, SENTENCE_END, "\n")
     plain = F.regexp_replace(F.lower(ended), r"[^\p{L}\p{N}\n]+", " ")
     return F.transform(F.split(plain, "\n"), lambda sentence: F.trim(sentence))
 

@@ -213,6 +213,67 @@ def test_licences_by_sentence_rules(spark):
     assert all(re.search(licences.TRIGGERS, sentence) for sentence in licences.SENTENCES)
 
 
+GPL = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+NOTICES = [
+    ("MIT", "This project is licensed under the MIT License."),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL"""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-or-later", GPL.format(":", ",", 3)),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("CC-BY-4.0", CREATIVE_COMMONS.format("")),
+    ("CC-BY-SA-4.0", CREATIVE_COMMONS.format("-ShareAlike")),
+    ("CC-BY-NC-4.0", CREATIVE_COMMONS.format("-NonCommercial")),
+]
+
+
+def test_licences_by_their_original_notices(spark):
+    texts = [text for _, text in NOTICES] + ["/*\n * " + text.replace("\n", "\n * ") + "\n */" for _, text in NOTICES]
+    rows = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.licences for r in sorted(rows)] == [[name] for name, _ in NOTICES] * 2
+    assert {name for name, _ in NOTICES} == {name for name, _ in licences.RULES}
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     for result in (

@@ -4,7 +4,8 @@ A page is read as a sequence of text blocks, each with the path of block-level
 tags from the root to it. Per path, text length and punctuation are aggregated
 over its blocks; running text scores high, labels and link lists low. Scores
 are smoothed over neighbouring blocks, fused with the unsmoothed ones, and paths
-well below the best one are dropped. What names itself a menu, header, footer,
+well below the best one are dropped; inside a marked article only short links
+at its edges are, so tables and reference lists stay. What names itself a menu, header, footer,
 sidebar, notice, advert, form or comment never takes part, and where a page
 marks its article, other paths do not either.
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 #: Paths below this share of the page's best score are no content.
 LEAST_SHARE = 0.1
+#: Links of fewer characters on average are labels ("Share", "Next page"), not references.
+LABEL_CHARS = 30
 #: Tags whose text is never shown or never content.
 DROPPED_TAGS = frozenset(
     "head title script style noscript template iframe object svg canvas nav footer aside form button select textarea "
@@ -121,7 +124,8 @@ def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
 def main_text(page: str | None) -> str:
     """The page's content blocks in order, joined by an empty line."""
     blocks = _blocks(page or "")
-    if any(block[1] for block in blocks):
+    marked = any(block[1] for block in blocks)
+    if marked:
         blocks = [block for block in blocks if block[1]]
     if not blocks:
         return ""
@@ -140,7 +144,13 @@ def main_text(page: str | None) -> str:
         smooth[path] += (sum(near) + row[k]) / (len(near) + 1) / sums[path][0]
     fused = {path: math.sqrt(ratios[path] * smooth[path]) for path in ratios}
     least = LEAST_SHARE * max(fused.values())
-    return "\n\n".join(text for path, _, text, _ in blocks if fused[path] >= least)
+    kept = [fused[path] >= least for path, *_ in blocks]
+    if marked:
+        first, last = kept.index(True), len(kept) - 1 - kept[::-1].index(True)
+        for k, (path, *_) in enumerate(blocks):
+            n, size, _, linked = sums[path]
+            kept[k] |= first < k < last or 2 * linked < size or size >= LABEL_CHARS * n
+    return "\n\n".join(block[2] for block, stays in zip(blocks, kept) if stays)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

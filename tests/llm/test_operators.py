@@ -213,6 +213,17 @@ def test_licences_by_sentence_rules(spark):
     assert all(re.search(licences.TRIGGERS, sentence) for sentence in licences.SENTENCES)
 
 
+def test_tables_and_references_of_an_article_stay():
+    prose = "Some text, with marks; it goes on, and on. " * 14
+    cells = "".join(f"<tr><td>a{k}</td><td>{k}.5</td></tr>" for k in range(10))
+    sources = "".join(f"<li><a href='/{k}'>{k} A source with a title of about sixty characters, like this</a></li>" for k in range(12))
+    labels = "<div><a href='/s'>Share</a></div>"
+    page = f"<article><p>{prose}</p><table>{cells}</table><p>{prose}</p><ul>{sources}</ul>{labels}</article>"
+    text = html_text.main_text(page).split("\n\n")
+    assert text[1:21] == [x for k in range(10) for x in (f"a{k}", f"{k}.5")]
+    assert len(text) == 34 and text[-1].startswith("11 A source")
+
+
 GPL = """This program is free software{} you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation{} either version {} of the License, or

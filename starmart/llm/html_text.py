@@ -6,8 +6,9 @@ over its blocks; running text scores high, labels and link lists low. Scores
 are smoothed over neighbouring blocks, fused with the unsmoothed ones, and paths
 well below the best one are dropped; inside a marked article only short links
 at its edges are, so tables and reference lists stay. What names itself a menu, header, footer,
-sidebar, notice, advert, form or comment never takes part, and where a page
-marks its article, other paths do not either.
+sidebar, notice, advert, form or comment never takes part, unless it turns out
+to wrap most of the page's text. Where a marked article holds most of the text,
+other paths do not take part either.
 
 NULL and empty pages, and pages without content, give an empty text. Unclosed
 tags and comments are tolerated; malformed tags count as text.
@@ -39,6 +40,10 @@ DROPPED_NAMES = frozenset(
     "overlay newsletter subscribe subscription sidebar aside menu nav navbar navigation breadcrumb breadcrumbs footer comment "
     "comments disqus respond related recommended share sharing social widget toolbar pagination complementary contentinfo search".split()
 )
+#: Those of them, with forms, that also stand on wrappers around a whole page; they stay if they hold most of its text.
+WRAPPER_NAMES = frozenset("sidebar aside header menu nav navbar navigation banner widget toolbar search overlay modal form".split())
+#: Words of a class that tells what an element has or how the page is set, not what it is: "has-sidebar", "comments-open".
+STATE_WORDS = frozenset("has have no not with without and open closed".split())
 #: Tags that run inside a line of text and so do not end a block.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rb rt rp s samp small span "
@@ -54,31 +59,48 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"[.!?。！？]")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 
-def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in DROPPED_TAGS or (tag == "header" and not in_article):
-        return True
-    if "=" not in attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
-        return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    words = set(re.split(r"[^a-z]+", names.lower()))
-    return bool(words & DROPPED_NAMES) or (not in_article and "header" in words)
+def _dropped_names(tag: str, attributes: str, in_article: bool) -> set[str]:
+    """What marks an element as no content: its tag, or words of its class, id or role."""
+    if tag in DROPPED_TAGS:
+        return {tag if tag == "form" else "tag"}
+    if tag == "header" and not in_article:
+        return {"tag"}
+    if "=" not in attributes or tag in ("html", "body") or tag in ("article", "main") and "comment" not in attributes.lower():
+        return set()
+    found = set()
+    for name in " ".join("".join(value) for value in _NAMES.findall(attributes)).lower().split():
+        # What follows two dashes is a variant of the element: "menu--open" is a menu.
+        words = set(re.split(r"[^a-z]+", name.split("--")[0]))
+        if not words & STATE_WORDS:
+            found |= words & (DROPPED_NAMES if in_article else DROPPED_NAMES | {"header"})
+    return found
+
+
+def _prose(text: str, linked: int) -> int:
+    """Characters outside links, if the text has a sentence end."""
+    return max(0, len(text) - linked) if _SENTENCE_END.search(text) else 0
 
 
 def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
     """Each text block's path, whether it lies in an article, its text, and the length of its link text."""
     found, parts = [], []
-    # Open block-level tags: name, dropped, in an article.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open block-level tags: name, dropped, in an article, and the possible wrappers around their content.
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
+    # Per possible wrapper the prose in it; the first is the page.
+    held = [0]
     links, linked, at = 0, 0, 0
 
     def finish() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text and not stack[-1][1]:
-            found.append(("/".join(name for name, _, _ in stack), stack[-1][2], text, linked))
+            found.append(("/".join(name for name, *_ in stack), stack[-1][2], text, linked, stack[-1][3]))
+            for wrapper in (0, *stack[-1][3]):
+                held[wrapper] += _prose(text, linked)
         parts.clear()
         linked = 0
 
@@ -95,7 +117,7 @@ def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
         if not tag:
             continue
         closing, attributes = m[2] or m[5], m[4] or m[7] or ""
-        if tag in INLINE_TAGS and not _is_dropped(tag, attributes, True):
+        if tag in INLINE_TAGS and not _dropped_names(tag, attributes, True):
             if tag == "br":
                 parts.append(" ")
             elif tag == "a":
@@ -114,17 +136,24 @@ def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
         ended = CLOSED_BY.get(tag, set()) | {"p"}
         while stack[-1][0] in ended:
             stack.pop()
-        _, dropped, in_article = stack[-1]
-        stack.append((tag, dropped or _is_dropped(tag, attributes, in_article), in_article or tag in ("article", "main")))
+        _, dropped, in_article, wrappers = stack[-1]
+        names = _dropped_names(tag, attributes, in_article)
+        if names and names <= WRAPPER_NAMES and not dropped:
+            wrappers += (len(held),)
+            held.append(0)
+            names = set()
+        stack.append((tag, dropped or bool(names), in_article or tag in ("article", "main"), wrappers))
     add(page[at:])
     finish()
-    return found
+    return [tuple(block) for *block, wrappers in found if all(2 * held[w] > held[0] for w in wrappers)]
 
 
 def main_text(page: str | None) -> str:
     """The page's content blocks in order, joined by an empty line."""
     blocks = _blocks(page or "")
-    marked = any(block[1] for block in blocks)
+    prose = [_prose(text, linked) for _, _, text, linked in blocks]
+    inside = sum(size for size, block in zip(prose, blocks) if block[1])
+    marked = any(block[1] for block in blocks) and 2 * inside >= sum(prose)
     if marked:
         blocks = [block for block in blocks if block[1]]
     if not blocks:

@@ -224,6 +224,18 @@ def test_tables_and_references_of_an_article_stay():
     assert len(text) == 34 and text[-1].startswith("11 A source")
 
 
+def test_wrappers_and_teasers_do_not_hide_the_main_text():
+    prose = "Some text, with marks; it goes on, and on. " * 14
+    body, rest = f"<p>{prose}</p><p>{prose}</p>", "<div class='site-sidebar'><p>Beside it. All of it.</p></div>"
+    for name in ("has-sidebar", "no-sidebar", "content-with-comments", "sidebar-right", "elementor-widget"):
+        for content in (body, f"<article>{body}</article>"):
+            page = f"<body class='comments-open'><div class='{name}'>{content}{rest}</div><div class='comments'>{body}</div></body>"
+            assert html_text.main_text(page) == f"{prose.strip()}\n\n{prose.strip()}"
+    assert html_text.main_text(f"<form action='/'><div>{body}</div>{rest}</form>").count(prose.strip()) == 2
+    assert prose.strip() in html_text.main_text(f"<div>{body}</div><article><p>A teaser.</p></article>")
+    assert html_text.main_text("<div class='cookie-notice'>We use cookies. Accept them.</div>") == ""
+
+
 GPL = """This program is free software{} you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation{} either version {} of the License, or

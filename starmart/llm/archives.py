@@ -10,7 +10,8 @@ Tasks write straight to shared storage under names used only once and return
 them in a manifest, which is stored. A task that is run again writes new files,
 and files that the manifest does not list are never read. A NULL page counts as
 an empty payload, a NULL address is left out of the record. Rows that repeat a
-page_id are all written.
+page_id are all written, each judged by its own payload. Pages without an id are
+always stored.
 """
 
 from __future__ import annotations
@@ -51,11 +52,11 @@ def _open_storage(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
 
 
-def _record(page_id: int, url: str | None, html: str | None, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, html: str | None, refers_to: int | None) -> bytes:
     payload = (html or "").encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": ARCHIVE_DATE,
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
         # An extension field: a revisit does not hold the payload it measures.
@@ -110,9 +111,9 @@ def _write_file(records: Iterator[bytes], folder: str) -> tuple[str, int]:
 
 
 def _revisits(pages: DataFrame, root: str) -> DataFrame:
-    """Pages whose payload an earlier page has too, and that page."""
+    """Pages whose payload an earlier page has too, with the payload's digest, and that page."""
     spark = pages.sparkSession
-    payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    payload = F.col("html").cast("string")
     large = pages.where(F.octet_length(payload) >= LEAST_SHARED_BYTES).select("page_id", F.sha2(payload, 256).alias("digest"))
     write_table(large, root, "digests")
     large = read_stored(spark, root, "digests")
@@ -120,7 +121,7 @@ def _revisits(pages: DataFrame, root: str) -> DataFrame:
     write_table(shared.where("refers_to < last").drop("last"), root, "shared_payloads")
     shared = read_stored(spark, root, "shared_payloads")
     found = large.join(shared, "digest").where("page_id != refers_to")
-    write_table(found.select(F.col("page_id").alias("revisit"), "refers_to").distinct(), root, "revisits")
+    write_table(found.select(F.col("page_id").alias("revisit"), "digest", "refers_to").distinct(), root, "revisits")
     return read_stored(spark, root, "revisits")
 
 
@@ -137,7 +138,9 @@ def write_archives(pages: DataFrame) -> DataFrame:
             path, count = _write_file(chain([record], records), folder)
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [count]})
 
-    rows = pages.join(revisits, F.col("page_id") == F.col("revisit"), "left").select(
+    # One id can stand for several payloads, of which only some are copies.
+    same = (F.col("page_id") == F.col("revisit")) & (F.sha2(F.col("html").cast("string"), 256) == F.col("digest"))
+    rows = pages.join(revisits, same, "left").select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), "refers_to"
     )
     write_table(rows.mapInArrow(write, "path string, records bigint"), root, "manifest")
@@ -184,9 +187,10 @@ def _read_file(path: str) -> Iterator[tuple]:
             stored = fields["WARC-Type"] == "response"
             if stored and hashlib.sha256(payload).hexdigest() != digest:
                 raise ValueError(f"{path}: {fields['WARC-Record-ID']} is damaged")
-            number = re.compile(r"<urn:page:(-?\d+)>").fullmatch
+            number = re.compile(r"<urn:page:(-?\d*)>").fullmatch
+            page_id = number(fields["WARC-Record-ID"])[1]
             yield (
-                int(number(fields["WARC-Record-ID"])[1]), fields.get("WARC-Target-URI"), int(fields["X-Payload-Length"]), digest,
+                int(page_id) if page_id else None, fields.get("WARC-Target-URI"), int(fields["X-Payload-Length"]), digest,
                 fields["WARC-Type"], None if stored else int(number(fields["WARC-Refers-To"])[1]), payload if stored else None,
             )
 

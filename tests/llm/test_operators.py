@@ -177,6 +177,14 @@ def test_archives_read_back(spark):
         assert r.payload is None if r.record_type == "revisit" else bytes(r.payload) == payload
 
 
+def test_archives_keep_every_payload_of_repeated_and_missing_ids(spark):
+    a, b = "<p>one page</p>" * 10, "<p>another</p>" * 10
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, "short")]
+    manifest = archives.write_archives(spark.createDataFrame(rows, "page_id bigint, html string").selectExpr("page_id", "'u' url", "html"))
+    got = [(r.page_id, r.refers_to, r.payload and r.payload.decode()) for r in archives.read_archives(manifest).collect()]
+    assert sorted(got, key=str) == sorted([(1, None, a), (2, 1, None), (2, None, b), (None, None, a), (None, None, "short")], key=str)
+
+
 def test_nearest_neighbours_match_plain_search(spark):
     rng = np.random.default_rng(2)
     matrix = rng.standard_normal((400, 24))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import archives, bpe, html_text, licences, mixing, near_duplicates, packing, passages, quality, vectors
+from starmart.llm import (
+    archives, bpe, html_text, licences, mixing, near_duplicates, packing, passages, quality, set_sketches, vectors, whitening,
+)
 from starmart.sources.landing import read_table
 
 
@@ -62,3 +64,14 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = quality.train_quality_model(docs, read_table(spark, tables_dir, "labels"))
     return quality.quality_verdicts(docs, model)
+
+
+def whitening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the four leading components of all vectors, whitened."""
+    table = read_table(spark, tables_dir, "embeddings")
+    return whitening.whiten(table, whitening.fit_whitening(table))
+
+
+def similar_set_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the first document of its group of near duplicates, found by sketches of its words in threes."""
+    return set_sketches.near_duplicate_groups(read_table(spark, tables_dir, "documents"))

@@ -7,9 +7,10 @@ register-wise maximum, and registers of similar sets are often equal, so
 
 1. six neighbouring registers form a band, and documents meet where a band is equal.
    Sets as similar as asked for meet nowhere once in some four million times;
-2. in each band every set is compared with one of them, the pivot. What a band still
-   holds from unconnected groups is then compared across groups. Large groups of
-   copies so cost one comparison a member, not one a pair;
+2. in each band every set is compared with the pivot, which meets the most others in
+   all bands and so is the least edited copy. What a band still holds from unconnected
+   groups is then compared across groups; digests inside that join (registers that
+   differ, and a lower bound for shingles that differ) leave few pairs to look at;
 3. sets that met are first judged by their sketches: how many registers are larger,
    smaller and equal gives a likelihood for each possible similarity. Pairs for which
    the one asked for is all but impossible go;
@@ -24,6 +25,8 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,6 +49,8 @@ SEED = 13
 LEAST_LIKELY = 18.0
 #: Sets as similar as asked for differ in more registers than this once in a billion times (six standard deviations).
 MOST_APART = int(REGISTERS * (1 - SIMILAR_PERCENT / 100) + 6 * (REGISTERS * SIMILAR_PERCENT / 100 * (1 - SIMILAR_PERCENT / 100)) ** 0.5)
+SKETCHED_AT_ONCE = 4096
+PARITY_LONGS = 8
 #: Lowest bits of 16 registers fit into one long.
 _NIBBLES = REGISTERS // 16
 _FACTORS = np.random.default_rng(SEED).integers(1 << 62, (1 << 63) - 1, REGISTERS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,8 +78,22 @@ def set_names(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return mix(mix(np.add.reduceat(mix(hashes), starts) + sizes.astype(np.uint64))).view(np.int64)
 
 
+def parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each set whether each of ``64 * PARITY_LONGS`` hash buckets holds an odd number of its shingles, packed."""
+    bits = np.uint64(1) << (hashes & np.uint64(63))
+    place = (hashes >> np.uint64(6)) % np.uint64(PARITY_LONGS)
+    packed = [np.bitwise_xor.reduceat(np.where(place == k, bits, 0), starts) for k in range(PARITY_LONGS)]
+    return np.stack(packed, axis=1).view(np.int64)
+
+
 def sketches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Registers of each set (sets x registers); sets are not empty."""
+    if len(starts) > SKETCHED_AT_ONCE:
+        parts = range(0, len(starts), SKETCHED_AT_ONCE)
+        ends = np.r_[starts[SKETCHED_AT_ONCE::SKETCHED_AT_ONCE], len(hashes)]
+        return np.vstack([
+            sketches(hashes[starts[i] : end], starts[i : i + SKETCHED_AT_ONCE] - starts[i]) for i, end in zip(parts, ends)
+        ])
     least = np.empty((len(starts), REGISTERS))
     for k, factor in enumerate(_FACTORS):
         least[:, k] = np.minimum.reduceat(hashes * factor, starts)
@@ -124,7 +143,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 hashes, bounds = shingle_sets(part)
                 sizes = np.diff(bounds)
                 some = np.flatnonzero(sizes)
-                names, registers = np.zeros(part.rows, np.int64), np.full(part.rows, None, dtype=object)
+                names, registers, odd = np.zeros(part.rows, np.int64), *np.full((2, part.rows), None, dtype=object)
                 if len(some):
                     starts = bounds[:-1][some]
                     names[some] = set_names(hashes, starts, sizes[some])
@@ -133,16 +152,17 @@ def _profiles(docs: DataFrame) -> DataFrame:
                     chosen = named[np.sort(np.unique(names[named], return_index=True)[1])]
                 if len(some) and len(chosen):
                     picked = np.repeat(np.isin(np.arange(part.rows), chosen), sizes)
-                    own = sketches(hashes[picked], np.r_[0, np.cumsum(sizes[chosen])[:-1]])
-                    registers[chosen] = [r.tobytes() for r in own]
+                    own = hashes[picked], np.r_[0, np.cumsum(sizes[chosen])[:-1]]
+                    for column, values in ((registers, sketches(*own)), (odd, parities(*own))):
+                        column[chosen] = [v.tobytes() for v in values]
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(sizes.astype(np.int64)),
-                     pa.array(names, mask=sizes == 0), pa.array(registers, pa.binary())],
-                    ["doc_id", "n_shingles", "set_id", "sketch"],
+                     pa.array(names, mask=sizes == 0), pa.array(registers, pa.binary()), pa.array(odd, pa.binary())],
+                    ["doc_id", "n_shingles", "set_id", "sketch", "parity"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(profile, "doc_id bigint, n_shingles bigint, set_id bigint, sketch binary")
+    return texts.mapInArrow(profile, "doc_id bigint, n_shingles bigint, set_id bigint, sketch binary, parity binary")
 
 
 def _registers(column: pa.Array) -> np.ndarray:
@@ -164,27 +184,34 @@ def _bands(sets: DataFrame) -> DataFrame:
     return sets.select("set_id", "sketch").mapInArrow(band, "band bigint, set_id bigint")
 
 
-def _low_bits(sets: DataFrame) -> DataFrame:
-    """The four lowest bits of all registers, packed into longs that can be compared inside a join."""
+def _digests(sets: DataFrame) -> DataFrame:
+    """Parities and the four lowest bits of all registers, in columns of longs that a join compares quickly."""
+    names = [f"odd{k}" for k in range(PARITY_LONGS)] + [f"low{k}" for k in range(_NIBBLES)]
 
     def pack(batches):
         for batch in batches:
             low = (_registers(batch.column(2)) & 15).astype(np.uint64).reshape(-1, _NIBBLES, 16)
-            packed = (low << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(packed.ravel()), _NIBBLES).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["set_id", "n", "low"])
+            low = (low << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
+            odd = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.int64).reshape(-1, PARITY_LONGS)
+            longs = [pa.array(column) for column in (*odd.T.copy(), *low.T.copy())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *longs], ["set_id", "n", *names])
 
-    return sets.select("set_id", "n_shingles", "sketch").mapInArrow(pack, "set_id bigint, n bigint, low array<bigint>")
+    columns = ", ".join(f"{name} bigint" for name in ("set_id", "n", *names))
+    return sets.select("set_id", "n_shingles", "sketch", "parity").mapInArrow(pack, columns)
 
 
-def _registers_apart(one: Column, other: Column) -> Column:
-    """In how many registers the lowest bits differ; at most as many registers differ in all."""
-    ones = F.lit(0x1111111111111111)
+def _shingles_apart(one: Callable[[str], Column], other: Callable[[str], Column]) -> Column:
+    """Sets differ in at least as many shingles as their parities do."""
+    return sum((F.bit_count(one(f"odd{k}").bitwiseXOR(other(f"odd{k}"))) for k in range(PARITY_LONGS)), F.lit(0))
+
+
+def _registers_apart(one: Callable[[str], Column], other: Callable[[str], Column]) -> Column:
+    """In how many registers the lowest bits differ; at least as many registers differ in all."""
     apart = F.lit(0)
     for k in range(_NIBBLES):
-        x = one[k].bitwiseXOR(other[k])
+        x = one(f"low{k}").bitwiseXOR(other(f"low{k}"))
         x = x.bitwiseOR(F.shiftright(x, 2))
-        apart = apart + F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(ones))
+        apart = apart + F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
     return apart
 
 
@@ -256,14 +283,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     known = profiles.where("set_id is not null and doc_id is not null")
     # Copies in other slices have sketches of their own, which are equal; the largest is any but NULL.
     write_table(
-        known.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.max("sketch").alias("sketch")), root, "sets"
+        known.groupBy("set_id", "n_shingles").agg(
+            F.min("doc_id").alias("doc_id"), F.max("sketch").alias("sketch"), F.max("parity").alias("parity")
+        ),
+        root, "sets",
     )
     sets = read_stored(spark, root, "sets")
 
     bands = _bands(sets)
-    pivots = bands.groupBy("band").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot != last")
-    write_table(pivots.select("band", "pivot"), root, "pivots")
-    write_table(bands.join(read_stored(spark, root, "pivots"), "band"), root, "met")
+    write_table(bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), root, "shared")
+    write_table(bands.join(read_stored(spark, root, "shared"), "band"), root, "members")
+    members = read_stored(spark, root, "members")
+    # The set that shares its bands with the most others is the least edited copy and links most of them.
+    central = members.groupBy("set_id").agg((F.sum("members") * (1 << 20) + F.pmod("set_id", F.lit(1 << 20))).alias("central"))
+    write_table(members.select("band", "set_id").join(central, "set_id"), root, "ranked")
+    ranked = read_stored(spark, root, "ranked")
+    write_table(ranked.groupBy("band").agg(F.max_by("set_id", "central").alias("pivot")), root, "pivots")
+    write_table(ranked.select("band", "set_id").join(read_stored(spark, root, "pivots"), "band"), root, "met")
     met = read_stored(spark, root, "met")
     pairs = met.where("pivot != set_id").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
     links = _verified(pairs, sets, docs, root, "pivot")
@@ -275,14 +311,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "band", "pivot", "set_id", F.coalesce("component", "set_id").alias("component")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    rows = placed.where("set_id != pivot").join(mixed.select("band"), "band").join(_low_bits(sets), "set_id")
+    rows = placed.where("set_id != pivot").join(mixed.select("band"), "band").join(_digests(sets), "set_id")
     write_table(rows, root, "open_bands")
     left, right = (read_stored(spark, root, "open_bands").alias(side) for side in "lr")
     l, r = (lambda c: F.col(f"l.{c}")), (lambda c: F.col(f"r.{c}"))
+    apart = _shingles_apart(l, r)
     crossing = left.join(
         right,
         (l("band") == r("band")) & (l("set_id") < r("set_id")) & (l("component") != r("component"))
-        & _similar_sizes(l("n"), r("n")) & (_registers_apart(l("low"), r("low")) <= MOST_APART),
+        & _similar_sizes(l("n"), r("n"))
+        # With d shingles in one set only, n + m - d are twice those in common and n + m + d twice those in all.
+        & (100 * (l("n") + r("n") - apart) >= SIMILAR_PERCENT * (l("n") + r("n") + apart))
+        & (_registers_apart(l, r) <= MOST_APART),
     ).select(l("set_id").alias("a"), r("set_id").alias("b")).distinct()
     more = _verified(crossing, sets, docs, root, "crossing")
 

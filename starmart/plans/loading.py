@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from starmart.schema import LANDING_COLUMNS, RECORD_FIELDS
 from starmart.sources import csv_export
 from starmart.sources.landing import read_landing, read_table
-from starmart.sources.tables import new_root, table_location
+from starmart.sources.tables import new_root, read_stored, table_location, write_table
 
 LINES_TABLE = "csv_lines"
 INBOX_TABLE = "csv_inbox_lines"
 LANDING = "landing"
 LOAD_REPORT = "load_report"
+PARSED = "parsed_records"
 
 log = logging.getLogger(__name__)
 
@@ -49,18 +50,18 @@ def load_csv_exports(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
     """
     landing_path = table_location(root, LANDING)
     report_path = table_location(root, LOAD_REPORT)
-    records = csv_export.parse_records(lines)
     stored = _existing(spark, landing_path)
     start = 0
     if stored is not None:
         done = stored.select(F.col("source_file").alias("file_name")).distinct()
-        records = records.join(done, "file_name", "left_anti")
+        lines = lines.join(done, "file_name", "left_anti")
         start = stored.agg(F.max("raw_id")).first()[0] or 0
+    # Both the report and the load read the records; files are parsed once.
+    write_table(csv_export.parse_records(lines), root, PARSED)
+    records = read_stored(spark, root, PARSED)
 
     # From the list of files, so that those with only a header are named too.
     files = csv_export.file_orders(lines)
-    if stored is not None:
-        files = files.join(done, "file_name", "left_anti")
     counted = csv_export.file_status(records).drop("file_order")
     status = files.join(counted, "file_name", "left").fillna(0, ["records", "bad_records"])
     status = status.select("file_name", "file_order", "records", "bad_records", (F.col("bad_records") == 0).alias("loaded"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions import calendar, keys
 from starmart.functions.fill import fill_defaults
 from starmart.functions.parse import parse_date, parse_double, parse_integer
-from starmart.operators import marts, reports, staging, star
+from starmart.operators import behaviour, forecast, marts, reports, staging, star
 from starmart.operators.identities import merge_identities
 from starmart.operators.ranking import Rank, with_dense_ranks
 from starmart.operators.star import CUSTOMER, STORE, Star
@@ -179,6 +179,34 @@ def customer_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_identities(keep_rows(customer_dimension(spark, tables_dir)))
 
 
+def _sales_and_people(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return sales_fact(spark, tables_dir), customer_people(spark, tables_dir)
+
+
+def sales_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.person_sales(*_sales_and_people(spark, tables_dir))
+
+
+def retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_retention(*_sales_and_people(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.bought_together(*_sales_and_people(spark, tables_dir))
+
+
+def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.customer_history(typed(spark, tables_dir))
+
+
+def prices_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.price_at_sale(typed(spark, tables_dir))
+
+
+def monthly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.demand_forecast(typed(spark, tables_dir))
+
+
 def source_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.customer_id_map(customer_dimension(spark, tables_dir))
 

@@ -5,19 +5,25 @@ Every merge stores a new version under one root:
 * the batch's sales that no earlier version holds, added to the fact;
 * partial totals of just those sales, one row per key they touch. Totals of all
   other keys stay as they are stored; a mart adds up a key's partial totals;
-* the dimensions, where the sale with the lowest raw_id gives a key's attributes
-  whenever it arrives. Totals are held by key and meet the attributes only when
-  a mart is read, so a changed product corrects every group it belongs to.
-
-The number of the newest complete version is stored last. A merge that stopped,
-or that a stream repeats, writes the same version again, so each sale counts once
-and readers never see half a merge. The order of batches makes no difference.
+* the dimension rows of those sales. The sale with the lowest raw_id gives a key's
+  attributes whenever it arrives. Totals are held by key and meet the attributes only
+  when a mart is read, so a changed product corrects every group it belongs to.
+
+Every eighth version also takes in the totals and dimension rows of the seven before
+it, every 64th those of eight such versions, and so on. However many batches were
+merged, a reader finds a key at most seven times for each of these steps.
+
+A version counts once its own marker is stored, which is last and for good. A merge
+that stopped has none, so the next one writes over what it left. A batch merged again
+holds no new sales and adds no version. The order of batches makes no difference.
+Earlier versions stay in place; their folders are the owner's to remove.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +37,10 @@ from starmart.operators.star import (
     fact_sales,
     first_sales,
 )
-from starmart.sources.tables import read_stored, stored_rows, write_table
+from starmart.sources.tables import read_stored, table_location, write_table
 
+#: So many versions are merged into one.
+STEP = 8
 #: Keys that each table of partial totals is held by.
 TOTALS = {
     "customer_totals": ("customer_key",),
@@ -53,65 +61,95 @@ MART_TOTALS = {
 
 def current_version(spark: SparkSession, root: str) -> int:
     """The newest complete version under ``root``; 0 before the first merge."""
-    if not stored_rows(spark, root, "current"):
-        return 0
-    return read_stored(spark, root, "current").first()["version"]
+    try:
+        markers = spark.read.schema("done boolean, version int").parquet(table_location(root, "merged"))
+    except AnalysisException as exc:  # nothing was merged yet
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+    return markers.agg(F.max("version")).first()[0] or 0
+
+
+def _span(version: int) -> int:
+    """How many versions, up to its own, the totals and dimension rows of a version cover."""
+    span = 1
+    while version % (span * STEP) == 0:
+        span *= STEP
+    return span
+
+
+def _parts(version: int, after: int = 0) -> list[int]:
+    """The stored versions that together cover those from ``after`` + 1 to ``version``."""
+    parts = []
+    while version > after:
+        parts.append(version)
+        version -= _span(version)
+    return parts
+
+
+def _stored_parts(spark: SparkSession, root: str, name: str, parts: list[int]) -> DataFrame:
+    return spark.read.parquet(*[table_location(root, f"{name}/version={v}") for v in parts])
 
 
-def _added(spark: SparkSession, root: str, name: str, version: int) -> DataFrame:
-    """All rows that the versions up to ``version`` added to a table."""
-    return read_stored(spark, root, name).where(F.col("version") <= version).drop("version")
+def _facts(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """All sales that the versions up to ``version`` added."""
+    return read_stored(spark, root, "fact_sales").where(F.col("version") <= version).drop("version")
 
 
-def merge_batch(spark: SparkSession, landing: DataFrame, root: str, version: int | None = None) -> None:
-    """Merge a batch of landing rows as the next version, or again as a given one."""
-    version = current_version(spark, root) + 1 if version is None else version
+def merge_batch(spark: SparkSession, landing: DataFrame, root: str) -> None:
+    """Merge a batch of landing rows; sales that are stored already count once."""
+    version = current_version(spark, root) + 1
     here = f"version={version}"
     if version > 1:
-        known = _added(spark, root, "fact_sales", version - 1).select(F.col("sale_key").alias("raw_id"))
+        known = _facts(spark, root, version - 1).select(F.col("sale_key").alias("raw_id"))
         landing = landing.join(known, "raw_id", "left_anti")
     write_table(landing, root, f"new_sales/{here}")
-    typed = typed_sales(read_stored(spark, root, f"new_sales/{here}"))
+    new_sales = _stored_parts(spark, root, "new_sales", [version])
+    if version > 1 and new_sales.isEmpty():
+        return
+    typed = typed_sales(new_sales)
+    older = _parts(version - 1, version - _span(version))
+
+    def with_older(rows: DataFrame, name: str) -> DataFrame:
+        return rows.unionByName(_stored_parts(spark, root, name, older)) if older else rows
 
     write_table(fact_sales(typed), root, f"fact_sales/{here}")
-    new_fact = read_stored(spark, root, f"fact_sales/{here}")
+    new_fact = _stored_parts(spark, root, "fact_sales", [version])
     for name, keys in TOTALS.items():
-        write_table(sale_totals(new_fact, *keys), root, f"{name}/{here}")
-
+        totals = sale_totals(new_fact, *keys)
+        write_table(sale_totals(with_older(totals, name), *keys) if older else totals, root, f"{name}/{here}")
     for dim in ENTITY_DIMENSIONS:
         rows = first_sales(typed, dim)
-        if version > 1:
-            rows = earliest_rows(rows.unionByName(read_stored(spark, root, f"{dim.name}/version={version - 1}")), dim)
-        write_table(rows, root, f"{dim.name}/{here}")
-    dates = dim_date(typed)
-    if version > 1:
-        dates = dates.unionByName(read_stored(spark, root, f"dim_date/version={version - 1}")).dropDuplicates(["date_key"])
-    write_table(dates, root, f"dim_date/{here}")
-    write_table(spark.range(1).select(F.lit(version).alias("version")), root, "current")
+        write_table(earliest_rows(with_older(rows, dim.name), dim) if older else rows, root, f"{dim.name}/{here}")
+    write_table(with_older(dim_date(typed), "dim_date").dropDuplicates(["date_key"]), root, f"dim_date/{here}")
+    write_table(spark.range(1).select(F.lit(True).alias("done")), root, f"merged/{here}")
 
 
 def current_star(spark: SparkSession, root: str) -> Star:
     """The seven star tables over all sales merged so far."""
     version = current_version(spark, root)
+    parts = _parts(version)
     dimensions = {
-        d.name: read_stored(spark, root, f"{d.name}/version={version}").select(*d.output_columns)
+        d.name: earliest_rows(_stored_parts(spark, root, d.name, parts), d).select(*d.output_columns)
         for d in ENTITY_DIMENSIONS
     }
     return Star(
         **dimensions,
-        dim_date=read_stored(spark, root, f"dim_date/version={version}"),
-        fact_sales=_added(spark, root, "fact_sales", version),
+        dim_date=_stored_parts(spark, root, "dim_date", parts).dropDuplicates(["date_key"]),
+        fact_sales=_facts(spark, root, version),
     )
 
 
+def _totals(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    """The partial totals that a mart adds up."""
+    return _stored_parts(spark, root, MART_TOTALS[mart], _parts(current_version(spark, root)))
+
+
 def current_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All six marts over all sales merged so far, from partial totals instead of the fact."""
-    version = current_version(spark, root)
-    totals = {mart: _added(spark, root, table, version) for mart, table in MART_TOTALS.items()}
-    return build_marts(current_star(spark, root), totals)
+    return build_marts(current_star(spark, root), {mart: _totals(spark, root, mart) for mart in MART_TOTALS})
 
 
 def current_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the marts over all sales merged so far."""
-    totals = _added(spark, root, MART_TOTALS[name], current_version(spark, root))
-    return MARTS[name](replace(current_star(spark, root), fact_sales=totals))
+    return MARTS[name](replace(current_star(spark, root), fact_sales=_totals(spark, root, name)))

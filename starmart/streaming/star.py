@@ -10,21 +10,18 @@ from starmart.schema import LANDING_COLUMNS
 from starmart.sources.tables import write_table
 
 
-def merge_stream(
-    stream: DataFrame, root: str, checkpoint: str, first_version: int = 2, marts_root: str | None = None
-) -> None:
+def merge_stream(stream: DataFrame, root: str, checkpoint: str, marts_root: str | None = None) -> None:
     """Merge every available micro-batch into the star under ``root``, then stop.
 
-    ``first_version`` is the version that the stream's first micro-batch makes,
-    one after what was merged before the stream began. A micro-batch repeated
-    after a stop makes its own version again; progress lives in ``checkpoint``.
+    Progress lives in ``checkpoint``. A micro-batch repeated after a stop adds only
+    the sales that are not stored yet, so each counts once.
     With ``marts_root``, every micro-batch also replaces the six published marts
     there. They are made of totals, so this costs as much as there are groups,
     however many sales were merged before.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, root, first_version + batch_id)
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_batch(batch.sparkSession, batch, root)
         if marts_root:
             for name, mart in current_marts(batch.sparkSession, root).items():
                 write_table(fill_defaults(mart), marts_root, name)

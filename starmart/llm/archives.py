@@ -11,7 +11,7 @@ them in a manifest, which is stored. A task that is run again writes new files,
 and files that the manifest does not list are never read. A NULL page counts as
 an empty payload, a NULL address is left out of the record. Rows that repeat a
 page_id are all written, each judged by its own payload. Pages without an id are
-always stored.
+always stored. Other columns do not matter, and an empty table gives no archive.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20
 #: Uncompressed size from which a task starts its next file.
 FILE_BYTES = 512 << 20
+#: Archives are dealt out evenly to at most so many tasks.
+MOST_READERS = 20_000
 #: Leading bytes of the frame that holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 ARCHIVE_DATE = "1970-01-01T00:00:00Z"
@@ -128,6 +130,7 @@ def _revisits(pages: DataFrame, root: str) -> DataFrame:
 def write_archives(pages: DataFrame) -> DataFrame:
     """Write all pages to archive files in shared storage; returns the stored manifest (path, records)."""
     spark = pages.sparkSession
+    pages = pages.select("page_id", "url", "html")
     root = new_root(spark, "archives")
     revisits = _revisits(pages, root)
     folder = f"{root}/files"
@@ -213,4 +216,6 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return manifest.select("path").repartition("path").mapInArrow(read, _RECORDS)
+    # A fixed number of partitions, or Spark would merge the few paths into one and read all archives in one task.
+    tasks = min(max(1, manifest.count()), MOST_READERS)
+    return manifest.select("path").repartition(tasks).mapInArrow(read, _RECORDS)

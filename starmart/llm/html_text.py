@@ -2,16 +2,19 @@
 
 A page is read as a sequence of text blocks, each with the path of block-level
 tags from the root to it. Per path, text length and punctuation are aggregated
-over its blocks; running text scores high, labels and link lists low. Scores
+over its blocks, a table or list counting as one; running text scores high, labels
+and link lists low. Scores
 are smoothed over neighbouring blocks, fused with the unsmoothed ones, and paths
 well below the best one are dropped; inside a marked article only short links
 at its edges are, so tables and reference lists stay. What names itself a menu, header, footer,
 sidebar, notice, advert, form or comment never takes part, unless it turns out
-to wrap most of the page's text. Where a marked article holds most of the text,
+to wrap most of the page's text. Inside an article only a whole class name or a role
+says so ("share-buttons", not "share-prices"), never an id, which may name a heading. Where a marked article holds most of the text,
 other paths do not take part either.
 
 NULL and empty pages, and pages without content, give an empty text. Unclosed
-tags and comments are tolerated; malformed tags count as text.
+tags and comments are tolerated; malformed tags count as text. Pages are read one by
+one, so repeated rows get equal texts, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -44,6 +47,14 @@ DROPPED_NAMES = frozenset(
 WRAPPER_NAMES = frozenset("sidebar aside header menu nav navbar navigation banner widget toolbar search overlay modal form".split())
 #: Words of a class that tells what an element has or how the page is set, not what it is: "has-sidebar", "comments-open".
 STATE_WORDS = frozenset("has have no not with without and open closed".split())
+#: Words that go with those names in a class that says what an element is.
+PART_WORDS = frozenset(
+    "area bar block body box button buttons container content count form head group icons inner item items link links list "
+    "module page panel post posts row section site slot thread title top bottom left right unit wrap wrapper".split()
+)
+#: Tags whose parts are scored together.
+GROUPED_TAGS = frozenset("table ul ol dl".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that run inside a line of text and so do not end a block.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rb rt rp s samp small span "
@@ -55,10 +66,10 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?][^>]*>""",
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"[.!?。！？]")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
@@ -72,11 +83,15 @@ def _dropped_names(tag: str, attributes: str, in_article: bool) -> set[str]:
     if "=" not in attributes or tag in ("html", "body") or tag in ("article", "main") and "comment" not in attributes.lower():
         return set()
     found = set()
-    for name in " ".join("".join(value) for value in _NAMES.findall(attributes)).lower().split():
-        # What follows two dashes is a variant of the element: "menu--open" is a menu.
-        words = set(re.split(r"[^a-z]+", name.split("--")[0]))
-        if not words & STATE_WORDS:
-            found |= words & (DROPPED_NAMES if in_article else DROPPED_NAMES | {"header"})
+    for kind, *value in _NAMES.findall(attributes):
+        if kind.lower() == "id" and (in_article or tag in HEADINGS):
+            continue
+        for name in "".join(value).lower().split():
+            # What follows two dashes is a variant of the element: "menu--open" is a menu.
+            words = set(re.split(r"[^a-z]+", name.split("--")[0])) - {""}
+            marks = words & (DROPPED_NAMES if in_article else DROPPED_NAMES | {"header"})
+            if not words & STATE_WORDS and (not in_article or words <= marks | PART_WORDS):
+                found |= marks
     return found
 
 
@@ -85,11 +100,14 @@ def _prose(text: str, linked: int) -> int:
     return max(0, len(text) - linked) if _SENTENCE_END.search(text) else 0
 
 
-def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
-    """Each text block's path, whether it lies in an article, its text, and the length of its link text."""
+def _blocks(page: str) -> list[tuple[str, bool, str, int, int]]:
+    """Each text block's path, whether it lies in an article, its text, the length of its link text, and its table or list.
+
+    Paths end at the outermost table or list, which are numbered from 1; 0 is for blocks outside them."""
     found, parts = [], []
-    # Open block-level tags: name, dropped, in an article, and the possible wrappers around their content.
-    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
+    # Open block-level tags: path, dropped, in an article, the possible wrappers around their content, table or list, name.
+    stack: list[tuple[str, bool, bool, tuple[int, ...], int, str]] = [("", False, False, (), 0, "")]
+    groups = 0
     # Per possible wrapper the prose in it; the first is the page.
     held = [0]
     links, linked, at = 0, 0, 0
@@ -98,8 +116,9 @@ def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text and not stack[-1][1]:
-            found.append(("/".join(name for name, *_ in stack), stack[-1][2], text, linked, stack[-1][3]))
-            for wrapper in (0, *stack[-1][3]):
+            path, _, in_article, wrappers, group, _ = stack[-1]
+            found.append((path, in_article, text, linked, group, wrappers))
+            for wrapper in (0, *wrappers):
                 held[wrapper] += _prose(text, linked)
         parts.clear()
         linked = 0
@@ -127,22 +146,27 @@ def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
             finish()
             continue
         if closing:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][-1] == tag), 0)
             if depth:
                 finish()
                 del stack[depth:]
             continue
         finish()
         ended = CLOSED_BY.get(tag, set()) | {"p"}
-        while stack[-1][0] in ended:
+        while stack[-1][-1] in ended:
             stack.pop()
-        _, dropped, in_article, wrappers = stack[-1]
+        path, dropped, in_article, wrappers, group, _ = stack[-1]
         names = _dropped_names(tag, attributes, in_article)
         if names and names <= WRAPPER_NAMES and not dropped:
             wrappers += (len(held),)
             held.append(0)
             names = set()
-        stack.append((tag, dropped or bool(names), in_article or tag in ("article", "main"), wrappers))
+        if not group:
+            path = f"{path}/{tag}"
+            if tag in GROUPED_TAGS:
+                groups += 1
+                group = groups
+        stack.append((path, dropped or bool(names), in_article or tag in ("article", "main"), wrappers, group, tag))
     add(page[at:])
     finish()
     return [tuple(block) for *block, wrappers in found if all(2 * held[w] > held[0] for w in wrappers)]
@@ -151,20 +175,21 @@ def _blocks(page: str) -> list[tuple[str, bool, str, int]]:
 def main_text(page: str | None) -> str:
     """The page's content blocks in order, joined by an empty line."""
     blocks = _blocks(page or "")
-    prose = [_prose(text, linked) for _, _, text, linked in blocks]
+    prose = [_prose(text, linked) for _, _, text, linked, _ in blocks]
     inside = sum(size for size, block in zip(prose, blocks) if block[1])
     marked = any(block[1] for block in blocks) and 2 * inside >= sum(prose)
     if marked:
         blocks = [block for block in blocks if block[1]]
     if not blocks:
         return ""
-    sums = defaultdict(lambda: [0, 0, 0, 0])
-    for path, _, text, linked in blocks:
-        for k, value in enumerate((1, len(text), len(_PUNCTUATION.findall(text)), min(linked, len(text)))):
-            sums[path][k] += value
+    sums, units = defaultdict(lambda: [0, 0, 0, 0]), defaultdict(set)
+    for k, (path, _, text, linked, group) in enumerate(blocks):
+        for i, value in enumerate((1, len(text), len(_PUNCTUATION.findall(text)), min(linked, len(text)))):
+            sums[path][i] += value
+        units[path].add(group or -k)
     ratios = {
-        path: math.log1p(size / n) * (1 + math.log1p(marks / n)) * (1 - 0.9 * linked / size)
-        for path, (n, size, marks, linked) in sums.items()
+        path: math.log1p(size / len(units[path])) * (1 + math.log1p(marks / len(units[path]))) * (1 - 0.9 * linked / size)
+        for path, (_, size, marks, linked) in sums.items()
     }
     row = [ratios[path] for path, *_ in blocks]
     smooth = defaultdict(float)

@@ -9,6 +9,8 @@ NULL and empty texts have no tokens and appear in no row.
 Both matrices, token ids and positions, are stored as one row of little-endian
 32-bit integers each, which readers map to arrays without decoding.
 
+Rows that repeat are packed as often as they occur; an empty table gives no rows.
+
 Each task packs what it reads, some millions of tokens at a time, so no tokens
 are shuffled and memory stays bounded.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,8 @@ from pyspark.sql import functions as F
 ROW_TOKENS = 2048
 TOKENS_AT_ONCE = 1 << 21
 PADDING = 50256
+#: White space as the pattern sees it, in runs too long for its look-ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SCHEMA = (
@@ -43,6 +48,18 @@ def load_encoding(ranks: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a text. Long runs of white space are one word each, but for the last space before another word."""
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_ordinary(text[at : run.start()]), encoding._encode_single_piece(text[run.start() : end])]
+        at = end
+    if not parts:
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+    return np.concatenate([np.array(part, dtype=np.int32) for part in (*parts, encoding.encode_ordinary(text[at:]))])
+
+
 class FreeSpace:
     """Rows by their free space, in a segment tree whose nodes count the rows below them."""
 
@@ -132,7 +149,7 @@ def pack_documents(
         waiting = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.array(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), dtype=np.int32)
+                own = encode_text(encoding, text.as_py() or "")
                 ids.append(doc_id)
                 tokens.append(own)
                 waiting += len(own)

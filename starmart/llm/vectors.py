@@ -7,10 +7,14 @@ a bound on the error. Only vectors whose bound leaves them a chance to be among
 the nearest are compared exactly, on the original numbers.
 
 The index covers every row and is stored in blocks. Queries, packed in blocks
-too, meet each block of vectors once; each meeting returns only its k best, so
-little is left to rank. Vectors that are NULL, zero, hold NULL or non-finite
-numbers, or have another length than most, take no part. Equal distances are
-ranked by the smaller id; rows that repeat an id compete as one.
+too, meet each block of vectors once. A task keeps the k best of each query over
+all blocks it reads and sends only those, so what is sent follows the number of
+queries and tasks; the distances kept so far also rule out vectors of later blocks.
+
+Vectors that are NULL, zero, hold NULL or non-finite numbers, or have another
+length than most, take no part. Equal distances are ranked by the smaller id.
+Rows that repeat an id count once, by the smallest of their vectors. Other columns
+do not matter, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.vector_blocks import ShortLists
 from starmart.sources.tables import new_root, read_stored, write_table
 
 NEIGHBOURS = 10
@@ -42,6 +47,9 @@ def usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
         & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     ).select(F.col("vec_id").cast("bigint"), vector.alias("embedding"))
+    root = new_root(vectors.sparkSession, "vectors")
+    write_table(whole.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), root, "vectors")
+    whole = read_stored(vectors.sparkSession, root, "vectors")
     sizes = whole.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     return whole.where(F.size("embedding") == (sizes["size"] if sizes else 0))
 
@@ -83,9 +91,9 @@ def build_index(vectors: DataFrame) -> DataFrame:
     return read_stored(vectors.sparkSession, root, "blocks")
 
 
-def _search_block(queries: np.ndarray, query_ids: np.ndarray, ids, matrix, codes, lengths, matches, k: int):
-    """The k nearest of a block for each query: (query, vector, distance)."""
-    size = matrix.shape[1]
+def _search_block(queries: np.ndarray, query_ids: np.ndarray, best: ShortLists, ids, matrix, codes, lengths, matches) -> None:
+    """Add a block's nearest vectors to the best found so far, which score by their distance below zero."""
+    size, k = matrix.shape[1], best.k
     signs = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
     reach = np.linalg.norm(queries, axis=1)
     turned = (queries @ _rotation(size) / reach[:, None]).astype(np.float32)
@@ -94,13 +102,14 @@ def _search_block(queries: np.ndarray, query_ids: np.ndarray, ids, matrix, codes
     both = 2 * reach[:, None] * lengths
     squares = reach[:, None] ** 2 + lengths**2 - both * cosine
     nearest, farthest = squares - both * error, squares + both * error
+    found = []
     for q in range(len(queries)):
         # The query's own row takes a place too, hence one more.
         limit = np.partition(farthest[q], k)[k] if len(ids) > k else np.inf
-        chosen = np.flatnonzero((nearest[q] <= limit) & (ids != query_ids[q]))
+        chosen = np.flatnonzero((nearest[q] <= min(limit, best.least[q] ** 2)) & (ids != query_ids[q]))
         distances = np.sqrt(((matrix[chosen] - queries[q]) ** 2).sum(axis=1))
-        order = np.lexsort((ids[chosen], distances))[:k]
-        yield np.full(len(order), query_ids[q]), ids[chosen[order]], distances[order]
+        found.append((np.full(len(chosen), q), -distances, ids[chosen]))
+    best.merge(*map(np.concatenate, zip(*found)))
 
 
 def nearest_neighbours(index: DataFrame, queries: DataFrame, *, k: int = NEIGHBOURS) -> DataFrame:
@@ -113,25 +122,27 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, *, k: int = NEIGHBO
             )
 
     def search(batches):
+        best: dict[bytes, tuple[np.ndarray, ShortLists]] = {}
         for batch in batches:
             for r in range(batch.num_rows):
                 raw = {name: batch.column(name)[r].as_buffer() for name in batch.schema.names}
                 query_ids, ids = (np.frombuffer(raw[name], np.int64) for name in ("query_ids", "ids"))
                 asked = np.frombuffer(raw["queries"]).reshape(len(query_ids), -1)
+                _, found = best.setdefault(query_ids.tobytes(), (query_ids.copy(), ShortLists(len(query_ids), k, np.float64)))
                 matrix = np.frombuffer(raw["vectors"]).reshape(len(ids), -1)
                 codes = np.frombuffer(raw["codes"], np.uint8).reshape(len(ids), -1)
-                found = _search_block(
-                    asked, query_ids, ids, matrix, codes, np.frombuffer(raw["lengths"]), np.frombuffer(raw["matches"]), k
-                )
-                columns = [np.concatenate(c) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
+                lengths, matches = np.frombuffer(raw["lengths"]), np.frombuffer(raw["matches"])
+                _search_block(asked, query_ids, found, ids, matrix, codes, lengths, matches)
+        for query_ids, found in best.values():
+            columns = query_ids[found.at], found.ids, -found.scores
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
 
     root = new_root(index.sparkSession, "vector-queries")
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
     write_table(queries.repartition(blocks).mapInArrow(bundle, "query_ids binary, queries binary"), root, "queries")
     met = index.crossJoin(read_stored(index.sparkSession, root, "queries"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    found = met.mapInArrow(search, _FOUND).distinct()
+    found = met.mapInArrow(search, _FOUND)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )

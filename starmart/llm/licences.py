@@ -7,12 +7,17 @@ the rule's order. Texts are read twice, once with line breaks ending sentences
 (notices on a line of their own) and once with wrapped lines joined (full
 licence texts). Only built-in SQL functions run, on whole texts.
 
+Notices say the same in many ways: "This file is released under the ... License",
+an SPDX line, the header of a GNU licence, the dated title of a full text. They are
+first turned into "licensed under NAME", and the name is looked up.
+
 NULL and empty texts have no sentences and no licences. Rows are judged one by
 one, so repeated rows get equal results.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +59,7 @@ SENTENCES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-notice",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
     "that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "licensed under cc by 4 0": "cc-by-notice",
     "licensed under cc by sa 4 0": "cc-by-sa-notice",
     "licensed under cc by nc 4 0": "cc-by-nc-notice",
@@ -79,13 +85,77 @@ RULES = [
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
 ]
+#: Licences by the names that notices use, without words like "the", "license" and "version"; SPDX names are added to them.
+NAMES = {
+    "0BSD": ["bsd zero clause"],
+    "AFL-3.0": ["academic free 3 0"],
+    "Apache-1.1": ["apache software 1 1"],
+    "Apache-2.0": ["apache software 2 0", "apache2"],
+    "Artistic-2.0": ["artistic 2 0"],
+    "BSD-2-Clause": ["simplified bsd", "freebsd", "bsd 2 clause simplified"],
+    "BSD-3-Clause": ["new bsd", "modified bsd", "revised bsd", "bsd 3 clause new or revised"],
+    "BSL-1.0": ["boost software 1 0"],
+    "CC0-1.0": ["creative commons zero 1 0 universal", "cc0 1 0 universal"],
+    "CDDL-1.0": ["common development and distribution 1 0"],
+    "CPL-1.0": ["common public 1 0"],
+    "ECL-2.0": ["educational community 2 0"],
+    "EPL-1.0": ["eclipse public 1 0"],
+    "EPL-2.0": ["eclipse public 2 0"],
+    "EUPL-1.2": ["european union public 1 2"],
+    "ISC": [],
+    "MIT": ["expat"],
+    "MPL-1.1": ["mozilla public 1 1"],
+    "MPL-2.0": ["mozilla public 2 0"],
+    "MS-PL": ["microsoft public"],
+    "MS-RL": ["microsoft reciprocal"],
+    "NCSA": ["university of illinois ncsa open source"],
+    "OFL-1.1": ["sil open font 1 1"],
+    "OSL-3.0": ["open software 3 0"],
+    "PostgreSQL": [],
+    "Unlicense": [],
+    "WTFPL": [],
+    "Zlib": [],
+}
+for _short, _long, _versions in (
+    ("GPL", "gnu general public", ("1.0", "2.0", "3.0")), ("LGPL", "gnu lesser general public", ("2.1", "3.0")),
+    ("AGPL", "gnu affero general public", ("3.0",)),
+):
+    for _version in _versions:
+        for _later, _words in (("", ("", " only")), ("-or-later", (" or later",))):
+            _numbers = {_version.replace(".", " "), _version.removesuffix(".0").replace(".", " ")}
+            NAMES[f"{_short}-{_version}{_later}"] = sorted(
+                f"{name}{n}{w}" for name in (f"{_long} ", f"{_long.removeprefix('gnu ')} ", f"gnu {_short.lower()} ", f"{_short.lower()} ", f"{_short.lower()}v")
+                for n in _numbers for w in _words
+            )
+for _short, _long in (
+    ("BY", "attribution"), ("BY-SA", "attribution sharealike"), ("BY-NC", "attribution noncommercial"), ("BY-ND", "attribution noderivatives"),
+    ("BY-NC-SA", "attribution noncommercial sharealike"), ("BY-NC-ND", "attribution noncommercial noderivatives"),
+):
+    for _version in ("3.0", "4.0"):
+        NAMES[f"CC-{_short}-{_version}"] = [f"creative commons {_long} {_version.replace('.', ' ')}"]
+
+#: How normalised notices become "licensed under NAME", one pattern after the other.
+NOTICE_FORMS = [
+    # The header of the GNU licences, with or without later versions.
+    (r"^.{1,80}? (?:is|are) free software (?:and )?you can redistribute (?:it|them) and or modify (?:it|them) under the terms of the "
+     r"(gnu (?:\w+ )?general public license)(?: version ([0-9 ]+?))? as published by the free software foundation"
+     r"(?: (?:either )?version ([0-9 ]+?) of the license)?(?= or at|$)", "licensed under $1 $2$3"),
+    (r"(?<=^licensed under .{1,80}) or at your option any later version$", " or later"),
+    (r"^spdx license identifier ", "licensed under "),
+    (r"^(?:(?:this|the|all|our) (?:\w+ ){1,4}(?:is|are) |\w+ is )?(?:also |now |dual )?(?:licensed|released|distributed|published|made available|available|covered|provided) "
+     r"(?:under|by) (?:the terms (?:and conditions )?of )?", "licensed under "),
+    # The title of a full text: name, version and date.
+    (r"^((?:gnu|apache|boost) .{1,60}?version [0-9 ]+?) (?:\d\d )?(?:january|february|march|april|may|june|july|august|september|october|november|december)"
+     r"(?: \d+(?:st|nd|rd|th))? \d{4}(?: http .*)?$", "licensed under $1"),
+]
+FILLERS = r"\b(?:the|a|an|license|licence|licenses|version|international|unported|terms|of(?! illinois))\b|\bv(?=\s?\d)"
 #: A rule that contains another one rules the other out.
 REPLACED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Every known sentence holds one of these, so texts without them need no cutting.
-TRIGGERS = "(?i)licen[sc]e|permission|redistribution|warrant|copyright"
+TRIGGERS = "(?i)licen[sc]e|permission|redistribution|warrant|copyright|public domain|gpl"
 #: Marks that end a sentence, but for those inside the GPL's and the MPL's notices ("free software; you can", "v. 2.0").
 SENTENCE_END = (
-    r"(?i)(?!(?<=free software)[;:]\s+you can|(?<=software foundation);\s+either version|(?<=\bv)\.\s+\d)[.!?:;](?=\s|$)"
+    r"(?i)(?!(?<=free software)[;:,]\s+you can|(?<=software foundation)[;,]\s+(?:either )?version|(?<=license-identifier):|(?<=\bv)\.\s+\d)[.!?:;](?=\s|$)"
 )
 
 
@@ -97,6 +167,17 @@ def _sentences(text: Column) -> Column:
     return F.transform(F.split(plain, "\n"), lambda sentence: F.trim(sentence))
 
 
+def _named(sentence: Column) -> Column:
+    """The identifier of a notice that names its licence, or NULL."""
+    for pattern, form in NOTICE_FORMS:
+        sentence = F.regexp_replace(sentence, pattern, form)
+    name = F.regexp_replace(F.regexp_extract(sentence, "^licensed under (.*)$", 1), FILLERS, " ")
+    spdx = {re.sub("[^a-z0-9]+", " ", key.lower()): key for key in NAMES}
+    names = spdx | {name: key for key, others in NAMES.items() for name in others}
+    known = F.create_map(*[F.lit(x) for name, key in names.items() for x in (name, f"{key.lower()}-notice")])
+    return F.when(sentence.startswith("licensed under "), F.try_element_at(known, F.trim(F.regexp_replace(name, " +", " "))))
+
+
 def sentence_ids(text: Column, *, joined: bool) -> Column:
     """Identifiers of the known sentences in a text, in order; ``joined`` reads wrapped lines as one."""
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
@@ -105,7 +186,11 @@ def sentence_ids(text: Column, *, joined: bool) -> Column:
         bare = F.regexp_replace(bare, r"\n\s*\n", "\n")
     else:
         bare = text
-    return F.filter(F.transform(_sentences(bare), lambda s: F.try_element_at(known, s)), lambda found: found.isNotNull())
+    # Licences that an SPDX line joins are notices of their own.
+    bare = F.regexp_replace(bare, r"(?<=License-Identifier:[^\n]{1,100})\s(?:OR|AND)\s", "\nlicensed under ")
+    return F.filter(
+        F.transform(_sentences(bare), lambda s: F.coalesce(F.try_element_at(known, s), _named(s))), lambda found: found.isNotNull()
+    )
 
 
 def _licences(sequences: list[Column]) -> Column:
@@ -115,7 +200,9 @@ def _licences(sequences: list[Column]) -> Column:
     for name, ids in RULES:
         pattern = "%" + "%".join(f"<{i}>" for i in ids) + "%"
         hits.append(F.when(reduce(Column.__or__, (m.like(pattern) for m in marked)), F.lit(name)))
-    found = F.array_distinct(F.array_compact(F.array(*hits)))
+    notices = F.create_map(*[F.lit(x) for key in NAMES for x in (f"{key.lower()}-notice", key)])
+    named = F.array_compact(F.transform(F.concat(*sequences), lambda i: F.try_element_at(notices, i)))
+    found = F.array_distinct(F.concat(F.array_compact(F.array(*hits)), named))
     for lesser, fuller in REPLACED.items():
         found = F.when(F.array_contains(found, fuller), F.array_remove(found, lesser)).otherwise(found)
     return F.array_sort(found)

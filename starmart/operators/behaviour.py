@@ -7,15 +7,21 @@ anything is joined or ordered, so what is ordered has a row per day, not per sal
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.measures import beyond, exact, total
+from starmart.operators.measures import attach_scalar, beyond, exact, total
 from starmart.operators.star import CUSTOMER, PRODUCT, Dimension
 from starmart.sources.tables import new_root, read_stored, write_table
 
 #: Two products go together if at least so many persons buy both.
 LEAST_PERSONS = 5
+#: Products recommended to each person, how many related ones each product brings in, and popular ones to fill up with.
+RECOMMENDED = 5
+CLOSEST = 20
+POPULAR = 30
 
 
 def _with_key(typed: DataFrame, dimension: Dimension) -> DataFrame:
@@ -88,8 +94,22 @@ def customer_retention(fact: DataFrame, people: DataFrame) -> DataFrame:
     return cohorts.select("cohort_month", "sale_month", size.alias("cohort_size"), "active_persons", "revenue")
 
 
-def bought_together(fact: DataFrame, people: DataFrame, least_persons: int = LEAST_PERSONS) -> DataFrame:
-    """Pairs of products that at least ``least_persons`` persons both buy, with their lift over chance.
+@dataclass
+class Baskets:
+    """Which persons buy which products, and how many buy two of them.
+
+    ``bought`` has person_key and product_key; ``products`` those with enough buyers, numbered (product); ``common``
+    who buys them by number; ``pairs`` the numbers a < b of products with persons_both buyers.
+    """
+
+    bought: DataFrame
+    products: DataFrame
+    common: DataFrame
+    pairs: DataFrame
+
+
+def baskets(fact: DataFrame, people: DataFrame, least_persons: int) -> Baskets:
+    """Baskets and pairs of products that at least ``least_persons`` persons both buy.
 
     No pair can have more buyers than either product, so products with too few go
     before pairs are formed. Pairs are formed from short product numbers, and counted
@@ -97,21 +117,61 @@ def bought_together(fact: DataFrame, people: DataFrame, least_persons: int = LEA
     """
     spark = fact.sparkSession
     root = new_root(spark, "baskets")
-    baskets = fact.select("customer_key", "product_key").distinct().join(people, "customer_key")
-    write_table(baskets.select("person_key", "product_key").distinct(), root, "baskets")
-    baskets = read_stored(spark, root, "baskets")
-    common = baskets.groupBy("product_key").agg(F.count("*").alias("persons")).where(F.col("persons") >= least_persons)
-    write_table(common.withColumn("product", F.monotonically_increasing_id()), root, "products")
+    bought = fact.select("customer_key", "product_key").distinct().join(people, "customer_key")
+    write_table(bought.select("person_key", "product_key").distinct(), root, "bought")
+    bought = read_stored(spark, root, "bought")
+    products = bought.groupBy("product_key").agg(F.count("*").alias("persons")).where(F.col("persons") >= least_persons)
+    write_table(products.withColumn("product", F.monotonically_increasing_id()), root, "products")
     products = read_stored(spark, root, "products")
-    write_table(baskets.join(products, "product_key").select("person_key", "product"), root, "common")
-    one, other = (read_stored(spark, root, "common").withColumnRenamed("product", side) for side in "ab")
+    write_table(bought.join(products, "product_key").select("person_key", "product"), root, "common")
+    common = read_stored(spark, root, "common")
+    one, other = (common.withColumnRenamed("product", side) for side in "ab")
     pairs = one.join(other, "person_key").where("a < b").groupBy("a", "b").agg(F.count("*").alias("persons_both"))
-    first, second = (products.select(F.col("product").alias(s), F.struct("product_key", "persons").alias(f"of_{s}")) for s in "ab")
-    persons = baskets.agg(F.count_distinct("person_key").alias("all_persons"))
-    found = pairs.where(F.col("persons_both") >= least_persons).join(first, "a").join(second, "b").crossJoin(F.broadcast(persons))
+    return Baskets(bought, products, common, pairs.where(F.col("persons_both") >= least_persons))
+
+
+def bought_together(fact: DataFrame, people: DataFrame, least_persons: int = LEAST_PERSONS) -> DataFrame:
+    """Pairs of products that at least ``least_persons`` persons both buy, with their lift over chance."""
+    found = baskets(fact, people, least_persons)
+    first, second = (found.products.select(F.col("product").alias(s), F.struct("product_key", "persons").alias(f"of_{s}")) for s in "ab")
+    persons = found.bought.agg(F.count_distinct("person_key").alias("all_persons"))
+    pairs = attach_scalar(found.pairs.join(first, "a").join(second, "b"), persons)
     low, high = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
-    return found.select(
+    return pairs.select(
         low["product_key"].alias("product_key_a"), high["product_key"].alias("product_key_b"), "persons_both",
         low["persons"].alias("persons_a"), high["persons"].alias("persons_b"),
         (F.col("persons_both").cast("double") * F.col("all_persons") / (low["persons"].cast("double") * high["persons"])).alias("lift"),
     )
+
+
+def recommend_products(fact: DataFrame, people: DataFrame, *, most: int = RECOMMENDED, least_persons: int = LEAST_PERSONS) -> DataFrame:
+    """For each person up to ``most`` products that they have not bought yet, likeliest first.
+
+    A product scores by how much its buyers overlap with those of each product the
+    person has, over the closest of each. Where that gives too few, the products with
+    the most buyers follow with a score of 0; who has all of those gets fewer.
+    """
+    found = baskets(fact, people, least_persons)
+    # Numbers of products differ between runs, so a hash of the key decides ties.
+    buyers = found.products.select("product", "persons", F.xxhash64("product_key").alias("tie"))
+    one, other = (buyers.toDF(side, f"persons_{side}", f"tie_{side}") for side in "ab")
+    overlap = F.col("persons_both") / F.sqrt(F.col("persons_a").cast("double") * F.col("persons_b"))
+    alike = found.pairs.join(one, "a").join(other, "b").select("*", overlap.alias("overlap"))
+    both_ways = alike.select("a", "b", "tie_b", "overlap").union(alike.select("b", "a", "tie_a", "overlap"))
+    both_ways = both_ways.toDF("product", "next", "tie", "overlap")
+    closest = Window.partitionBy("product").orderBy(F.desc("overlap"), "tie")
+    related = both_ways.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= CLOSEST)
+    # Summed as decimals, so that the order of tasks decides no tie.
+    scored = found.common.join(related, "product").groupBy("person_key", F.col("next").alias("product")).agg(
+        F.sum(F.col("overlap").cast("decimal(20,12)")).cast("double").alias("score")
+    )
+    popular = buyers.orderBy(F.desc("persons"), "tie").limit(POPULAR).agg(F.collect_list("product").alias("popular"))
+    fill = attach_scalar(found.bought.select("person_key").distinct(), popular).select(
+        "person_key", F.explode("popular").alias("product"), F.lit(0.0).alias("score")
+    )
+    new = scored.union(fill).join(found.common, ["person_key", "product"], "left_anti")
+    new = new.groupBy("person_key", "product").agg(F.max("score").alias("score")).join(found.products, "product")
+    likeliest = Window.partitionBy("person_key").orderBy(F.desc("score"), F.desc("persons"), "product_key")
+    return new.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= most).select(
+        "person_key", "rank", "product_key", "score"
+    )

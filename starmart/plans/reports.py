@@ -195,6 +195,10 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.bought_together(*_sales_and_people(spark, tables_dir))
 
 
+def recommended_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.recommend_products(*_sales_and_people(spark, tables_dir))
+
+
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.customer_history(typed(spark, tables_dir))
 

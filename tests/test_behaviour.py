@@ -1,6 +1,7 @@
 """Reports on customers and products over time against plain versions over collected rows."""
 
 import datetime
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -94,6 +95,38 @@ def test_bought_together(spark, sales):
         assert_same_rows(found.collect(), expected)
 
 
+def test_recommendations_are_new_to_each_person(spark, sales):
+    rows, folder = sales
+    bought = {p: {s["product_key"] for s in own} for p, own in grouped(rows, lambda s: s["person_key"]).items()}
+    buyers = defaultdict(int)
+    for basket in bought.values():
+        for product in basket:
+            buyers[product] += 1
+    found = grouped([x.asDict() for x in r.recommended_products(spark, folder).collect()], lambda x: x["person_key"])
+    common = {p for p, n in buyers.items() if n >= 5}
+    for person, basket in bought.items():
+        own = sorted(found.get(person, []), key=lambda x: x["rank"])
+        assert [x["rank"] for x in own] == list(range(1, len(own) + 1))
+        assert len(own) == min(5, len(common - basket)) or len(common) > 30
+        assert not basket & {x["product_key"] for x in own}
+        assert [x["score"] for x in own] == sorted((x["score"] for x in own), reverse=True)
+
+
+def test_recommendations_follow_taste(spark):
+    """Made-up buyers of two tastes, each missing one product of their own: it is found for nearly all of them."""
+    rng = random.Random(3)
+    sales, missing = [], {}
+    for person in range(120):
+        taste = [f"{'ab'[person % 2]}{k}" for k in range(8)]
+        missing[str(person)] = taste.pop(rng.randrange(8))
+        sales += [(str(person), product) for product in [*taste, rng.choice(["a0", "b0", "c"])]]
+    fact = spark.createDataFrame(sales, "customer_key string, product_key string")
+    people = fact.select("customer_key", F.col("customer_key").alias("person_key")).distinct()
+    first = {x.person_key: x.product_key for x in r.behaviour.recommend_products(fact, people).where("rank = 1").collect()}
+    assert sum(first[person] == product for person, product in missing.items()) > 100
+    assert r.behaviour.recommend_products(fact.limit(0), people).collect() == []
+
+
 def test_customer_retention(spark, sales):
     rows, folder = sales
     cells, sizes = defaultdict(list), defaultdict(set)

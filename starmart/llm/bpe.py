@@ -110,8 +110,10 @@ class BytePairCodec:
         """Encode new words by one walk over their trie, depth first.
 
         A node is a dictionary by next byte, or a whole word where only one
-        goes on. ``lasts[k]`` is the last token of the first k bytes on the
-        way to the current node, so a word's tokens are read off backwards.
+        goes on. A dictionary holds a word that ends in it under -1 and any
+        word that passes through it under -2. ``lasts[k]`` is the last token of
+        the first k bytes on the way to the current node, so a word's tokens
+        are read off backwards.
         """
         trie: dict = {}
         for word in map(str.encode, words):
@@ -122,24 +124,24 @@ class BytePairCodec:
                     node[byte] = word
                     break
                 if type(child) is bytes:
-                    node[byte] = {child[k + 1] if len(child) > k + 1 else -1: child}
+                    node[byte] = {child[k + 1] if len(child) > k + 1 else -1: child, -2: child}
                     child = node[byte]
                 node = child
             else:
                 node[-1] = word
         find, fits, endings, lengths = self.ids.get, self.fits, self.endings.get, self.lengths
         lasts = [0]
-        waiting = [(child, 1, child if type(child) is bytes else bytes((byte,))) for byte, child in trie.items()]
+        waiting = [(child, 1) for child in trie.values()]
         while waiting:
-            node, size, way = waiting.pop()
+            node, size = waiting.pop()
             del lasts[size:]
-            for size in range(size, len(way) + 1):
-                prefix = way[:size]
-                for length in endings(prefix[-3:], (2, 1)):
+            way, end = (node, len(node)) if type(node) is bytes else (node.pop(-2), size)
+            for size in range(size, end + 1):
+                for length in endings(way[max(size - 3, 0) : size], (2, 1)):
                     start = size - length
                     if start < 0:
                         continue
-                    token = find(prefix[start:])
+                    token = find(way[start:size])
                     if token is not None:
                         if not start:
                             break
@@ -152,8 +154,7 @@ class BytePairCodec:
                 lasts.append(token)
             if type(node) is dict:
                 word = node.pop(-1, None)
-                for byte, child in node.items():
-                    waiting.append((child, size + 1, child if type(child) is bytes else way + bytes((byte,))))
+                waiting.extend((child, size + 1) for child in node.values())
             else:
                 word = node
             if word is not None:

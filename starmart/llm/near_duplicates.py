@@ -42,7 +42,8 @@ PARITY_BITS = 512
 _REST = np.uint64((1 << (64 - COUNT_BITS)) - 1)
 
 _PROFILES = (
-    "doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>, fine_parity array<bigint>, prefix array<bigint>"
+    "doc_id bigint, text_id bigint, n_shingles bigint, set_id bigint, "
+    "parity array<bigint>, fine_parity array<bigint>, prefix array<bigint>"
 )
 
 
@@ -105,6 +106,11 @@ def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _text_id(text: Column) -> Column:
+    """Tells texts under one ``doc_id`` apart."""
+    return F.xxhash64(text.cast("string"))
+
+
 def _profiles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """Per document its set's size, identity, parity bits and, once per slice for equal sets, its prefix.
 
@@ -126,12 +132,13 @@ def _profiles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                     fine.append(_parity(shingles, max(PARITY_BITS, 1 << n.bit_length())))
                     prefixes.append(shingles[: _prefix_length(n)].view(np.int64) if first else None)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first_row, part.rows), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                    [batch.column(0).slice(part.first_row, part.rows), batch.column(2).slice(part.first_row, part.rows), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                      pa.array(parities, pa.list_(pa.int64())), pa.array(fine, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_id", "parity", "fine_parity", "prefix"],
+                    ["doc_id", "text_id", "n_shingles", "set_id", "parity", "fine_parity", "prefix"],
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(profile, _PROFILES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), _text_id(docs["text"]))
+    return texts.mapInArrow(profile, _PROFILES)
 
 
 def _reaches(common: Column, n: Column, m: Column) -> Column:
@@ -206,7 +213,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, ranks: np.ndar
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """Per document ``n_shingles`` and ``component_id``, the smallest id it reaches over links, itself included."""
+    """Per document ``n_shingles``, ``component_id``, the smallest id it reaches over links, itself included, and ``text_id``."""
     spark = docs.sparkSession
     root = new_root(spark, "near-duplicates")
     ranks = _rare_first(docs)
@@ -262,23 +269,27 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         & _suffix_filter(l("parity"), l("n"), r("parity"), r("n")),
     ).select(l("set_id").alias("a"), r("set_id").alias("b")).distinct()
     more = _verified(crossing, sets, docs, ranks, root, "crossing")
-    write_table(connected_components(links.union(more)), root, "components")
-    components = read_stored(spark, root, "components")
 
-    placed = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "doc_id", F.coalesce("component", "set_id").alias("component")
-    )
-    firsts = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    write_table(placed.join(firsts, "component").select("set_id", "component_id"), root, "first_documents")
+    # Named by smallest document first, a component's smallest node is its result.
+    names = sets.select("set_id", F.struct("doc_id", "set_id").alias("name"))
+    named = links.union(more).join(names.toDF("a", "u"), "a").join(names.toDF("b", "v"), "b").select("u", "v")
+    components = connected_components(named).select("node.set_id", F.col("component.doc_id").alias("component_id"))
+    placed = sets.select("set_id", "doc_id").join(components, "set_id", "left")
+    write_table(placed.select("set_id", F.coalesce("component_id", "doc_id").alias("component_id")), root, "first_documents")
     return profiles.join(read_stored(spark, root, "first_documents"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without later members of each group of near duplicates; all columns stay."""
+    """The documents without later members of each group of near duplicates; all columns stay.
+
+    Of rows that repeat a ``doc_id`` only those go whose own text is a later
+    copy; rows that repeat the document that stays, stay with it.
+    """
     root = new_root(docs.sparkSession, "later-copies")
-    later = similar_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("__later_copy"))
+    later = similar_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("__later_copy"), F.col("text_id").alias("__text_id"))
     write_table(later, root, "later_copies")
     later = read_stored(docs.sparkSession, root, "later_copies")
-    return docs.join(later, docs["doc_id"] == later["__later_copy"], "left_anti")
+    same = (docs["doc_id"] == later["__later_copy"]) & (_text_id(docs["text"]) == later["__text_id"])
+    return docs.join(later, same, "left_anti")

@@ -8,7 +8,10 @@ hash is its anchor (winnowing), so equal windows always have equal anchors.
    share an anchor travel together as one run, which is the anchor extended
    both ways as far as it decides.
 2. **Join.** Runs meet in the bucket of their anchor. A window whose full
-   64-bit hash an earlier document also has is a repeat.
+   64-bit hash an earlier document also has is a repeat. Windows of anchors
+   that are very frequent in the whole table, such as a short phrase that many
+   documents hold in different surroundings, meet in a bucket of their own
+   hash instead, so they spread over all tasks.
 3. **Extend.** Overlapping repeats of a document merge into maximal passages.
 
 A task first settles repeats among its own documents and sends only the
@@ -41,6 +44,9 @@ ANCHOR_WORDS = 5
 SEED_SLICE_BYTES = 4 << 20
 #: Anchors are dealt into so many buckets a shuffle partition; one bucket at a time is in memory.
 BUCKETS_PER_PARTITION = 16
+#: Anchors are counted in 2 ** COUNT_BITS cells. Those in a cell with FREQUENT times its even share are frequent.
+COUNT_BITS = 16
+FREQUENT = 4
 
 #: Neighbouring windows of one anchor: document, first word, and how many; below zero if they are known to be repeats.
 _RUN = np.dtype([("doc_id", "<i8"), ("at", "<i4"), ("n", "<i4")])
@@ -82,7 +88,28 @@ def _window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return rows, at, windows, anchors
 
 
-def _seed_rows(batches, buckets: int) -> Iterator[pa.RecordBatch]:
+def _cells(anchors: np.ndarray) -> np.ndarray:
+    return (mix(anchors) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _cell_counts(batches) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    for batch in batches:
+        for part in text_slices(batch.column(0), SEED_SLICE_BYTES):
+            counts += np.bincount(_cells(_window_anchors(find_words(part))[3]), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+
+
+def _frequent_cells(texts: DataFrame) -> np.ndarray:
+    """Which cells hold anchors of very many windows; at most 65,536 counts reach the driver."""
+    found = texts.select("text").mapInArrow(_cell_counts, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts * len(counts) > FREQUENT * counts.sum()
+
+
+def _seed_rows(batches, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per slice of text and bucket of anchors: the runs of windows, and the windows' full hashes."""
     for batch in batches:
         for part in text_slices(batch.column(1), SEED_SLICE_BYTES):
@@ -93,6 +120,7 @@ def _seed_rows(batches, buckets: int) -> Iterator[pa.RecordBatch]:
                 continue
             owners = ids[rows]
             known = _held_before(windows, owners)
+            anchors = np.where(frequent[_cells(anchors)], windows, anchors)
             anchors[known] = 0
             # `at` jumps by one inside a row only, so windows of a run are neighbours in the text.
             first, length = _runs(rows, known, anchors, at - np.arange(len(at)))
@@ -149,7 +177,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("string")
     )
-    seeds = texts.mapInArrow(lambda batches: _seed_rows(batches, buckets), _SEEDS)
+    frequent = _frequent_cells(texts)
+    seeds = texts.mapInArrow(lambda batches: _seed_rows(batches, buckets, frequent), _SEEDS)
     found = seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, _PASSAGES)
     return found.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
 

@@ -1,7 +1,7 @@
 """Quality rules: fixed limits on text statistics and a trained n-gram classifier.
 
 A document first has to pass two plain rules (enough words, not mostly
-repeated three-word runs). A logistic regression over hashed word and byte
+repeated three-word runs). A logistic regression over hashed word and character
 n-grams, trained on labelled documents and calibrated to probabilities,
 decides about the rest against a fixed threshold. Documents are scored in
 Arrow batches; whole texts count, whatever their length.
@@ -33,6 +33,8 @@ KEEP_PROBABILITY = 0.2
 TRAINING_ROWS = 2000
 HASH_BITS = 16
 SYMBOLS = b"#*$%&|<>"
+#: Odd factors of the characters of a run, so that their order counts.
+GRAM_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 VERDICT_SCHEMA = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -48,7 +50,7 @@ class QualityModel:
     """Weights of hashed n-grams and the calibration that turns a score into a probability."""
 
     word_weights: np.ndarray
-    byte_weights: np.ndarray
+    character_weights: np.ndarray
     bias: float
     slope: float = 1.0
     shift: float = 0.0
@@ -70,22 +72,31 @@ def _word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return grams, 2 * words.bounds
 
 
-def _byte_grams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed runs of four bytes, with the bounds of each row; the last runs of a row reach into the next."""
-    data = np.r_[part.data, np.zeros(3, np.uint8)].astype(np.uint32)
-    runs = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
-    ends = part.offsets[1:]
-    for back in (1, 2, 3):  # what lies behind the end of a row does not count
-        at = ends - back
-        at = at[at >= part.offsets[:-1]]
-        runs[at] &= np.uint32((1 << 8 * back) - 1)
-    return ((runs * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS)).astype(np.int64), part.offsets
+def _character_grams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed runs of four characters, one from each character on, with the bounds of each row; the last are shorter."""
+    leads = np.flatnonzero((part.data & 0xC0) != 0x80)
+    characters = part.data[leads].astype(np.uint32)
+    widths = np.diff(np.r_[leads, len(part.data)])
+    for k in (1, 2, 3):
+        wide = np.flatnonzero(widths > k)
+        characters[wide] = characters[wide] << np.uint32(8) | part.data[leads[wide] + k]
+    bounds = np.searchsorted(leads, part.offsets)
+    hashes = characters * GRAM_FACTORS[0]
+    for ahead in range(1, len(GRAM_FACTORS)):
+        hashes[:-ahead] += characters[ahead:] * GRAM_FACTORS[ahead]
+        # What lies behind the end of a row does not count.
+        for back in range(1, ahead + 1):
+            at = bounds[1:] - back
+            at = at[(at >= bounds[:-1]) & (at + ahead < len(characters))]
+            hashes[at] -= characters[at + ahead] * GRAM_FACTORS[ahead]
+    hashes ^= hashes >> np.uint32(15)
+    return ((hashes * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS)).astype(np.int64), bounds
 
 
 def _scores(part: TextSlice, words: Words, model: QualityModel) -> np.ndarray:
     total = np.full(part.rows, model.bias)
     for (grams, bounds), weights in (
-        (_word_grams(words), model.word_weights), (_byte_grams(part), model.byte_weights),
+        (_word_grams(words), model.word_weights), (_character_grams(part), model.character_weights),
     ):
         total += sums_by_row(weights[grams], bounds) / np.maximum(np.diff(bounds), 1)
     return total
@@ -156,14 +167,14 @@ def keep_good_documents(docs: DataFrame, model: QualityModel | None) -> DataFram
 
 
 def _training_rows(batches) -> Iterator[pa.RecordBatch]:
-    """Each labelled text as counts of its hashed n-grams; byte n-grams follow the word n-grams."""
+    """Each labelled text as counts of its hashed n-grams; character n-grams follow the word n-grams."""
     for batch in batches:
         for part in text_slices(batch.column(1)):
             words = find_words(part)
             grams, shares = [], []
             for r in range(part.rows):
                 own, weight = [], []
-                for offset, (values, bounds) in ((0, _word_grams(words)), (1 << HASH_BITS, _byte_grams(part))):
+                for offset, (values, bounds) in ((0, _word_grams(words)), (1 << HASH_BITS, _character_grams(part))):
                     found, counts = np.unique(values[bounds[r] : bounds[r + 1]], return_counts=True)
                     own.append(found + offset)
                     weight.append(counts / max(1, counts.sum()))

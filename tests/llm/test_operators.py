@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import archives, bpe, html_text, licences, mixing, near_duplicates, packing, passages, quality, vectors
+from starmart.llm.text_batches import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words string"
@@ -47,7 +48,9 @@ def texts(docs):
     return {r.doc_id: r.text or "" for r in docs.collect()}
 
 
-def test_repeated_passages_match_plain_version(docs, texts):
+@pytest.mark.parametrize("frequent", [0, 4, 1 << 40])
+def test_repeated_passages_match_plain_version(docs, texts, monkeypatch, frequent):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     first, expected = {}, {}
     for doc_id in sorted(texts):
         words = WORD.findall(texts[doc_id])
@@ -102,6 +105,10 @@ def test_texts_under_one_id_are_compared_by_themselves(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
     got = sorted((r.doc_id, r.component_id) for r in near_duplicates.similar_documents(docs).collect())
     assert got == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (4, 1)]
+    # A text of its own stays although another text under its id is a copy.
+    more = docs.union(spark.createDataFrame([(4, "own words " * 9)], docs.schema))
+    kept = sorted((r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(more).collect())
+    assert kept == [(1, a), (1, b), (4, "own words " * 9)]
 
 
 def test_codec_matches_library_and_round_trips(docs, texts):
@@ -110,6 +117,9 @@ def test_codec_matches_library_and_round_trips(docs, texts):
     odd = ["<|endoftext|>a<|endoftext|>", "aaaa" * 99, "  x\r\n y", "½²Ⅷ ١٢", "\x1c\x85\xa0 z", "𝒳 中文 한국어 \U000107bb", "it's WE'LL _a_b 12ab"]
     for text, ids in zip(odd, codec.encode_batch(odd)):
         assert ids == library.encode(text, add_special_tokens=False).ids and codec.decode(ids) == text
+    word = "".join(random.Random(5).choices("abcdefgh", k=60_000))
+    long = [word, word[:-9] + "zz", word[:30_000], word[:30_000] + "é", word[:1], word[:2]]
+    assert list(codec.encode_batch(long)) == [library.encode(text, add_special_tokens=False).ids for text in long]
     encoded = bpe.encode_documents(docs, codec)
     assert {r.doc_id: r.token_ids for r in encoded.collect()} == {
         d: library.encode(t, add_special_tokens=False).ids for d, t in texts.items()
@@ -143,6 +153,49 @@ def test_mix_reaches_targets_and_repeats_whole_documents(docs):
     assert all(copies[d] == r.copies <= 2 for d, r in plan.items())
 
 
+def test_targets_match_plain_filling(docs, texts):
+    sizes = Counter()
+    for r in docs.collect():
+        sizes[r.source] += len(WORD.findall(r.text or ""))
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), (3, 1, 2, 3)))
+    left, target = 1.5 * sum(sizes.values()), {}
+    while open_ := {s: w for s, w in weights.items() if s not in target}:
+        share = {s: left * w / sum(open_.values()) for s, w in open_.items()}
+        full = {s: 2 * sizes[s] for s in open_ if share[s] > 2 * sizes[s]} or share
+        target |= full
+        left -= sum(full.values())
+    got = {r.source: (r.source_size, r.target) for r in mixing.mixing_plan(docs).collect()}
+    assert {s: size for s, (size, _) in got.items()} == dict(sizes)
+    assert {s: t for s, (_, t) in got.items()} == pytest.approx(target)
+
+
+def test_statistics_match_plain_version(docs, texts):
+    for r in quality.quality_verdicts(docs, None).collect():
+        text = texts[r.doc_id]
+        words = WORD.findall(text)
+        runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        often = Counter(runs)
+        covered = {i + k for i, run in enumerate(runs) if often[run] > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+        )
+        assert r.kept == (len(words) >= 50 and 2 * len(covered) <= len(words))
+
+
+def test_character_runs_stay_within_their_text():
+    import pyarrow as pa
+
+    texts = ["abcdé中𝒳x", "", "é", "中𝒳", "abcd", "dcba", "x" * 9]
+    (part,) = text_slices(pa.array(texts))
+    grams, bounds = quality._character_grams(part)
+    assert np.diff(bounds).tolist() == list(map(len, texts))
+    for k, text in enumerate(texts):
+        alone, _ = quality._character_grams(next(text_slices(pa.array([text]))))
+        assert grams[bounds[k] : bounds[k + 1]].tolist() == alone.tolist()
+    assert grams[bounds[4]] == grams[0] and grams[bounds[5]] != grams[0]
+
+
 def test_quality_model_on_held_out_rows(spark):
     # Made-up prose against made-up junk of symbols.
     rng = random.Random(8)

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.components import connected_components
+from starmart.operators.components import connected_components, join_counted
 
 
 def merge_identities(customers: DataFrame) -> DataFrame:
@@ -17,18 +17,19 @@ def merge_identities(customers: DataFrame) -> DataFrame:
     and leading zeros) or an e-mail address (without surrounding spaces, A-Z in
     lower case), directly or through other keys. Empty values link nothing.
 
-    Each key is linked to its values, not to the other keys that have them, so a
-    value shared by many keys adds one link per key. A value starts with a sign
-    that sorts after the hexadecimal keys and so never is the smallest node.
+    Each key is linked to the smallest key with the same value, so a value shared by
+    many keys adds one link per key, and one that a single key has adds none.
     """
     source_id = F.regexp_replace(F.trim("source_customer_id"), "^0+", "")
     email = F.translate(F.trim("customer_email"), string.ascii_uppercase, string.ascii_lowercase)
     values = F.array(
-        F.when(source_id != "", F.concat(F.lit("~id "), source_id)),
-        F.when(email != "", F.concat(F.lit("~mail "), email)),
+        F.when(source_id != "", F.concat(F.lit("id "), source_id)),
+        F.when(email != "", F.concat(F.lit("mail "), email)),
     )
-    links = customers.select("customer_key", F.explode(values).alias("value")).where("value IS NOT NULL")
-    people = connected_components(links).select(
+    values = customers.select("customer_key", F.explode(values).alias("value")).where("value IS NOT NULL")
+    shared = values.groupBy("value").agg(F.min("customer_key").alias("first_key"), F.count("*").alias("n_rows"))
+    links = join_counted(values, shared.where("n_rows > 1"), "value", 2 * customers.count())
+    people = connected_components(links.select("customer_key", "first_key")).select(
         F.col("node").alias("customer_key"), F.col("component").alias("person_key")
     )
     return customers.select("customer_key").join(people, "customer_key", "left").select(

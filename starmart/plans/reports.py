@@ -7,6 +7,8 @@ returns the report as a lazy DataFrame built from the whole table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,7 +178,10 @@ def observed_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_people(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_identities(keep_rows(customer_dimension(spark, tables_dir)))
+    """Each customer's person, from the two columns of the customer dimension that tell persons apart."""
+    telling = tuple(c for c in CUSTOMER.columns if c[0] in ("source_customer_id", "customer_email"))
+    customers = star.build_dimension(typed(spark, tables_dir), replace(CUSTOMER, columns=telling))
+    return merge_identities(keep_rows(customers))
 
 
 def _sales_and_people(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

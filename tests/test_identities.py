@@ -2,6 +2,7 @@
 
 import pytest
 
+from starmart.operators import identities
 from starmart.operators.identities import merge_identities
 from starmart.plans import reports
 
@@ -43,6 +44,20 @@ def test_no_customers(spark):
     assert merge_identities(df).count() == 0
 
 
+def test_only_shared_values_make_links(spark, monkeypatch):
+    # Made-up customers: of 500, only the last ones share an id or an address with another.
+    rows = [(f"{n:03}", str(n + 1), f"{n}@a") for n in range(500)] + [("x", "1", None), ("y", "2", "7@A"), ("z", None, "9@a")]
+    links = []
+    merge = identities.connected_components
+    monkeypatch.setattr(identities, "connected_components", lambda found: links.append(found) or merge(found))
+    df = spark.createDataFrame(rows, "customer_key string, source_customer_id string, customer_email string")
+    assert {r.customer_key: r.person_key for r in merge_identities(df).collect()} == people(rows)
+    assert sorted(map(tuple, links[0].where("customer_key != first_key").collect())) == [
+        ("x", "000"), ("y", "001"), ("y", "007"), ("z", "009")
+    ]
+    assert links[0].count() == 8
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_table(spark, data_root, folder):
     customers = reports.customer_dimension(spark, f"{data_root}/{folder}")

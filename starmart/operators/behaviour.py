@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.measures import attach_scalar, beyond, exact, total
@@ -98,43 +98,58 @@ def customer_retention(fact: DataFrame, people: DataFrame) -> DataFrame:
 class Baskets:
     """Which persons buy which products, and how many buy two of them.
 
-    ``bought`` has person_key and product_key; ``products`` those with enough buyers, numbered (product); ``common``
-    who buys them by number; ``pairs`` the numbers a < b of products with persons_both buyers.
+    Persons and products go by numbers. ``persons`` has person_key and its number (person); ``bought`` every person
+    once per product bought; ``products`` those with enough buyers (product), numbered from the most bought down and
+    then by key; ``common`` who buys them; ``pairs`` the numbers a < b of products with persons_both buyers.
     """
 
+    persons: DataFrame
     bought: DataFrame
     products: DataFrame
     common: DataFrame
     pairs: DataFrame
 
 
+def _short(key: str) -> Column:
+    """A key's digest of 16 bytes, a quarter of the key: what is joined for every sale."""
+    return F.unhex(F.md5(key))
+
+
 def baskets(fact: DataFrame, people: DataFrame, least_persons: int) -> Baskets:
     """Baskets and pairs of products that at least ``least_persons`` persons both buy.
 
     No pair can have more buyers than either product, so products with too few go
-    before pairs are formed. Pairs are formed from short product numbers, and counted
-    where they arise before they are sent.
+    before pairs are formed. Pairs are formed from numbers, and counted where they
+    arise before they are sent.
     """
     spark = fact.sparkSession
     root = new_root(spark, "baskets")
-    bought = fact.select("customer_key", "product_key").distinct().join(people, "customer_key")
-    write_table(bought.select("person_key", "product_key").distinct(), root, "bought")
-    bought = read_stored(spark, root, "bought")
-    products = bought.groupBy("product_key").agg(F.count("*").alias("persons")).where(F.col("persons") >= least_persons)
-    write_table(products.withColumn("product", F.monotonically_increasing_id()), root, "products")
-    products = read_stored(spark, root, "products")
-    write_table(bought.join(products, "product_key").select("person_key", "product"), root, "common")
-    common = read_stored(spark, root, "common")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, root, name)
+        return read_stored(spark, root, name)
+
+    number = F.monotonically_increasing_id()
+    persons = stored(people.select("person_key").distinct().withColumn("person", number), "persons")
+    members = people.select(_short("customer_key").alias("customer"), "person_key").join(persons, "person_key")
+    sales = fact.select(_short("customer_key").alias("customer"), _short("product_key").alias("short_key"))
+    bought = stored(sales.join(members, "customer").select("person", "short_key").distinct(), "bought")
+    keys = fact.select("product_key").distinct().withColumn("short_key", _short("product_key"))
+    buyers = bought.groupBy("short_key").agg(F.count("*").alias("persons")).where(F.col("persons") >= least_persons)
+    products = stored(buyers.join(keys, "short_key"), "buyers")
+    # Sorted partitions follow each other, and so do the numbers of their rows.
+    products = stored(products.orderBy(F.desc("persons"), "product_key").withColumn("product", number), "products")
+    common = stored(bought.join(products, "short_key").select("person", "product"), "common")
     one, other = (common.withColumnRenamed("product", side) for side in "ab")
-    pairs = one.join(other, "person_key").where("a < b").groupBy("a", "b").agg(F.count("*").alias("persons_both"))
-    return Baskets(bought, products, common, pairs.where(F.col("persons_both") >= least_persons))
+    pairs = one.join(other, "person").where("a < b").groupBy("a", "b").agg(F.count("*").alias("persons_both"))
+    return Baskets(persons, bought, products, common, pairs.where(F.col("persons_both") >= least_persons))
 
 
 def bought_together(fact: DataFrame, people: DataFrame, least_persons: int = LEAST_PERSONS) -> DataFrame:
     """Pairs of products that at least ``least_persons`` persons both buy, with their lift over chance."""
     found = baskets(fact, people, least_persons)
     first, second = (found.products.select(F.col("product").alias(s), F.struct("product_key", "persons").alias(f"of_{s}")) for s in "ab")
-    persons = found.bought.agg(F.count_distinct("person_key").alias("all_persons"))
+    persons = found.bought.agg(F.count_distinct("person").alias("all_persons"))
     pairs = attach_scalar(found.pairs.join(first, "a").join(second, "b"), persons)
     low, high = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
     return pairs.select(
@@ -152,7 +167,6 @@ def recommend_products(fact: DataFrame, people: DataFrame, *, most: int = RECOMM
     the most buyers follow with a score of 0; who has all of those gets fewer.
     """
     found = baskets(fact, people, least_persons)
-    # Numbers of products differ between runs, so a hash of the key decides ties.
     buyers = found.products.select("product", "persons", F.xxhash64("product_key").alias("tie"))
     one, other = (buyers.toDF(side, f"persons_{side}", f"tie_{side}") for side in "ab")
     overlap = F.col("persons_both") / F.sqrt(F.col("persons_a").cast("double") * F.col("persons_b"))
@@ -161,17 +175,21 @@ def recommend_products(fact: DataFrame, people: DataFrame, *, most: int = RECOMM
     both_ways = both_ways.toDF("product", "next", "tie", "overlap")
     closest = Window.partitionBy("product").orderBy(F.desc("overlap"), "tie")
     related = both_ways.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= CLOSEST)
-    # Summed as decimals, so that the order of tasks decides no tie.
-    scored = found.common.join(related, "product").groupBy("person_key", F.col("next").alias("product")).agg(
-        F.sum(F.col("overlap").cast("decimal(20,12)")).cast("double").alias("score")
-    )
-    popular = buyers.orderBy(F.desc("persons"), "tie").limit(POPULAR).agg(F.collect_list("product").alias("popular"))
-    fill = attach_scalar(found.bought.select("person_key").distinct(), popular).select(
-        "person_key", F.explode("popular").alias("product"), F.lit(0.0).alias("score")
+    # Summed as whole numbers of 12 decimals, so that the order of tasks decides no tie.
+    points = (F.col("overlap").cast("decimal(20,12)") * F.lit(10**12)).cast("bigint").alias("points")
+    scored = found.common.join(related.select("product", "next", points), "product").select("person", "next", "points")
+    popular = buyers.orderBy(F.desc("persons"), "tie").limit(POPULAR).agg(F.sort_array(F.collect_list("product")).alias("popular"))
+    # Of so many popular products, a person can have bought all but ``most``.
+    enough = F.slice("popular", F.lit(1), (F.col("n_bought") + most).cast("int"))
+    fill = attach_scalar(found.bought.groupBy("person").agg(F.count("*").alias("n_bought")), popular).select(
+        "person", F.explode(enough), F.lit(0).cast("bigint")
     )
-    new = scored.union(fill).join(found.common, ["person_key", "product"], "left_anti")
-    new = new.groupBy("person_key", "product").agg(F.max("score").alias("score")).join(found.products, "product")
-    likeliest = Window.partitionBy("person_key").orderBy(F.desc("score"), F.desc("persons"), "product_key")
-    return new.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= most).select(
-        "person_key", "rank", "product_key", "score"
+    own = found.common.select("person", "product", F.lit(None).cast("bigint"))
+    # One shuffle brings all that concerns a person together; what they have bought has no points.
+    offers = scored.union(fill).union(own).toDF("person", "product", "points").repartition("person")
+    new = offers.groupBy("person", "product").agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("has"))
+    likeliest = Window.partitionBy("person").orderBy(F.desc("points"), "product")
+    best = new.where("NOT has").withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= most)
+    return best.join(found.persons, "person").join(found.products, "product").select(
+        "person_key", "rank", "product_key", (F.col("points") / F.lit(1e12)).alias("score")
     )

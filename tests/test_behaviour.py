@@ -112,6 +112,19 @@ def test_recommendations_are_new_to_each_person(spark, sales):
         assert [x["score"] for x in own] == sorted((x["score"] for x in own), reverse=True)
 
 
+def test_baskets_go_by_numbers(spark):
+    """Made-up sales: what is joined and counted per person are numbers, the most bought product first."""
+    sales = [(f"c{n}", product) for n in range(12) for product in ["x", "m", "a", "b"][: 1 + n % 4]] + [("c0", "rare"), ("c0", "x")]
+    fact = spark.createDataFrame(sales, "customer_key string, product_key string")
+    people = fact.select("customer_key", F.translate("customer_key", "c", "p").alias("person_key")).distinct()
+    found = r.behaviour.baskets(fact, people, 3)
+    assert {kind for _, kind in found.common.dtypes + found.pairs.dtypes} == {"bigint"}
+    products = [(p.product_key, p.persons) for p in found.products.orderBy("product").collect()]
+    assert products == [("x", 12), ("m", 9), ("a", 6), ("b", 3)]
+    names = found.common.join(found.persons, "person").join(found.products, "product").select("person_key", "product_key")
+    assert sorted(map(tuple, names.collect())) == sorted({(c.replace("c", "p"), p) for c, p in sales if p != "rare"})
+
+
 def test_recommendations_follow_taste(spark):
     """Made-up buyers of two tastes, each missing one product of their own: it is found for nearly all of them."""
     rng = random.Random(3)

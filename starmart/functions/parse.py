@@ -3,7 +3,8 @@
 Every parser is a native Column expression, so it stays inside whole-stage
 codegen, and never raises: text that does not fit gives NULL whatever the
 session's ANSI setting is (validation happens with a regular expression
-before any cast, and the casts themselves are ``try_cast``).
+before any cast, and the casts themselves are ``try_cast``). Each value meets one
+regular expression; the casts skip the spaces around it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ _INTEGER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # A decimal number with optional sign, fraction and exponent.
 _DOUBLE_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Month/day/four-digit-year, nothing before or after.
-_DATE_TEXT = r"\A\d{1,2}/\d{1,2}/\d{4}\z"
-_EDGE_SPACE = r"^\s+|\s+$"
+_DATE_TEXT = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -34,36 +34,19 @@ def parse_integer(c: ColumnOrName) -> Column:
     'two', '') give NULL.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, r"^\s*([+-]?)", 1)
-    whole = F.regexp_extract(c, r"^\s*[+-]?(\d*)", 1)
-    text = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole))
-    return F.when(c.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    whole = F.substring_index(c, ".", 1).try_cast("int")
+    return F.when(c.rlike(_INTEGER_TEXT), F.coalesce(whole, F.when(c.rlike(r"^\s*[+-]?\."), F.lit(0))))
 
 
 def parse_double(c: ColumnOrName) -> Column:
     """Text to double: a trimmed decimal number (with optional exponent), else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_DOUBLE_TEXT), F.regexp_replace(c, _EDGE_SPACE, "").try_cast("double"))
+    return F.when(c.rlike(_DOUBLE_TEXT), c.try_cast("double"))
 
 
 def parse_date(c: ColumnOrName) -> Column:
     """Month-first ``M/d/yyyy`` text to date; anything else, or an impossible day, gives NULL."""
     c = _col(c)
-    parts = F.split(c, "/")
-    month = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    day = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    year = F.try_element_at(parts, F.lit(3)).try_cast("int")
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-    real_day = (
-        c.rlike(_DATE_TEXT)
-        & (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= month_days)
-    )
-    return F.when(real_day, F.make_date(year, month, day))
+    # As year-month-day, which the cast reads and checks itself.
+    day = F.concat(F.substring_index(c, "/", -1), F.lit("-"), F.translate(F.substring_index(c, "/", 2), "/", "-"))
+    return F.when(c.rlike(_DATE_TEXT), day.try_cast("date"))

@@ -63,3 +63,11 @@ def test_date_with_a_line_end_is_no_date(spark):
 
     rows = spark.createDataFrame([("5/6/2022",), ("5/6/2022\n",), ("5/6/2022\r\n",)], "d string")
     assert [r[0] is None for r in rows.select(parse_date(F.col("d"))).collect()] == [False, True, True]
+
+
+def test_each_value_is_matched_once(spark, capsys):
+    df = spark.createDataFrame([(" 4.5\t",)], "v string").repartition(2)
+    for parser, most in ((parse_integer, 2), (parse_double, 1), (parse_date, 1)):
+        df.select(parser("v").alias("p")).explain()
+        plan = capsys.readouterr().out.lower()
+        assert plan.count("rlike") <= most and "regexp_" not in plan and "split(" not in plan

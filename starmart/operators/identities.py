@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components, join_counted
+from starmart.sources.tables import new_root, read_stored, write_table
 
 
 def merge_identities(customers: DataFrame) -> DataFrame:
@@ -35,3 +36,20 @@ def merge_identities(customers: DataFrame) -> DataFrame:
     return customers.select("customer_key").join(people, "customer_key", "left").select(
         "customer_key", F.coalesce("person_key", "customer_key").alias("person_key")
     )
+
+
+def number_people(customers: DataFrame) -> DataFrame:
+    """Every customer_key with its person as a number (person_key), which only keys of that person share.
+
+    Takes what :func:`merge_identities` takes. Customers are numbered first, since
+    merging them sends each several times and a number is an eighth of a key. The
+    numbers are stored, so every reader of the result sees the same ones.
+    """
+    spark = customers.sparkSession
+    root = new_root(spark, "people")
+    write_table(customers.withColumn("customer", F.monotonically_increasing_id()), root, "customers")
+    stored = read_stored(spark, root, "customers")
+    merged = merge_identities(stored.select(F.col("customer").alias("customer_key"), "source_customer_id", "customer_email"))
+    keys = stored.select("customer", "customer_key")
+    write_table(keys.join(merged.toDF("customer", "person_key"), "customer").drop("customer"), root, "people")
+    return read_stored(spark, root, "people")

@@ -16,7 +16,7 @@ from starmart.functions import calendar, keys
 from starmart.functions.fill import fill_defaults
 from starmart.functions.parse import parse_date, parse_double, parse_integer
 from starmart.operators import behaviour, forecast, marts, reports, staging, star
-from starmart.operators.identities import merge_identities
+from starmart.operators.identities import number_people
 from starmart.operators.ranking import Rank, with_dense_ranks
 from starmart.operators.star import CUSTOMER, STORE, Star
 from starmart.schema import DATE_FIELDS, DOUBLE_FIELDS, INTEGER_FIELDS
@@ -177,19 +177,42 @@ def observed_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.distinct_sale_dates(typed(spark, tables_dir))
 
 
+def _numbered_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer_key with its person's number, from the two customer attributes that tell persons apart.
+
+    Keys are halved to their 32 bytes, which have the same order, until they are read again.
+    """
+    telling = replace(CUSTOMER, columns=tuple(c for c in CUSTOMER.columns if c[0] in ("source_customer_id", "customer_email")))
+    sales = typed(spark, tables_dir).select(
+        F.unhex(CUSTOMER.key_column()).alias("customer_key"), F.col("raw_id").alias("first_sale"),
+        *[F.col(field).alias(name) for name, field in telling.columns],
+    )
+    people = number_people(star.earliest_rows(sales, telling).drop("first_sale"))
+    return people.select(F.lower(F.hex("customer_key")).alias("customer_key"), "person_key")
+
+
+def _with_person_keys(numbered: DataFrame, people: DataFrame) -> DataFrame:
+    """Rows with the number of a person, which gives way to the smallest customer_key of that person."""
+    smallest = people.groupBy("person_key").agg(F.min(F.unhex("customer_key")).alias("smallest"))
+    return numbered.join(smallest, "person_key").select(
+        *[F.lower(F.hex("smallest")).alias(c) if c == "person_key" else F.col(c) for c in numbered.columns]
+    )
+
+
 def customer_people(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each customer's person, from the two columns of the customer dimension that tell persons apart."""
-    telling = tuple(c for c in CUSTOMER.columns if c[0] in ("source_customer_id", "customer_email"))
-    customers = star.build_dimension(typed(spark, tables_dir), replace(CUSTOMER, columns=telling))
-    return merge_identities(keep_rows(customers))
+    """Each customer key with its person's smallest one."""
+    people = _numbered_people(spark, tables_dir)
+    return _with_person_keys(people, people)
 
 
 def _sales_and_people(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return sales_fact(spark, tables_dir), customer_people(spark, tables_dir)
+    """The sales fact, and each customer key with its person's number."""
+    return sales_fact(spark, tables_dir), _numbered_people(spark, tables_dir)
 
 
 def sales_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.person_sales(*_sales_and_people(spark, tables_dir))
+    fact, people = _sales_and_people(spark, tables_dir)
+    return _with_person_keys(behaviour.person_sales(fact, people), people)
 
 
 def retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +224,8 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommended_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.recommend_products(*_sales_and_people(spark, tables_dir))
+    fact, people = _sales_and_people(spark, tables_dir)
+    return _with_person_keys(behaviour.recommend_products(fact, people), people)
 
 
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

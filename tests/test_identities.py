@@ -3,7 +3,7 @@
 import pytest
 
 from starmart.operators import identities
-from starmart.operators.identities import merge_identities
+from starmart.operators.identities import merge_identities, number_people
 from starmart.plans import reports
 
 
@@ -58,6 +58,21 @@ def test_only_shared_values_make_links(spark, monkeypatch):
     assert links[0].count() == 8
 
 
+def test_people_go_by_numbers(spark, monkeypatch):
+    """Made-up customers: links are followed by number, and each number stands for one person."""
+    rows = [("e", "1", None), ("d", "01", "x@a"), ("c", None, "X@a"), ("b", "2", None), ("a", "", "")]
+    links = []
+    merge = identities.connected_components
+    monkeypatch.setattr(identities, "connected_components", lambda found: links.append(found) or merge(found))
+    df = spark.createDataFrame(rows, "customer_key string, source_customer_id string, customer_email string")
+    found = number_people(df)
+    assert {kind for _, kind in links[0].dtypes} == {"bigint"} and dict(found.dtypes)["person_key"] == "bigint"
+    groups = {}
+    for r in found.collect():
+        groups.setdefault(r.person_key, set()).add(r.customer_key)
+    assert sorted(map(sorted, groups.values())) == [["a"], ["b"], ["c", "d", "e"]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_table(spark, data_root, folder):
     customers = reports.customer_dimension(spark, f"{data_root}/{folder}")

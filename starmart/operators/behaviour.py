@@ -63,6 +63,16 @@ def price_at_sale(typed: DataFrame) -> DataFrame:
     )
 
 
+def _short(key: str) -> Column:
+    """A key's digest of 16 bytes, a quarter of the key: what is joined for every sale."""
+    return F.unhex(F.md5(key))
+
+
+def _members(people: DataFrame) -> DataFrame:
+    """Each customer, by short key, with its person."""
+    return people.select(_short("customer_key").alias("customer"), "person_key")
+
+
 def person_sales(fact: DataFrame, people: DataFrame) -> DataFrame:
     """Spend, number of orders and first sale of each person."""
     customers = fact.groupBy("customer_key").agg(
@@ -82,9 +92,13 @@ def customer_retention(fact: DataFrame, people: DataFrame) -> DataFrame:
     """Per month of first purchase and month of sale: persons in the cohort, those who buy, and their spend."""
     day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     amounts = F.sum(exact("sale_total_price")).alias("spent"), F.sum(beyond("sale_total_price")).alias("spent_beyond")
-    customers = fact.where("date_key IS NOT NULL").groupBy("customer_key", F.trunc(day, "month").alias("sale_month")).agg(*amounts)
+    customers = fact.where("date_key IS NOT NULL").groupBy(
+        _short("customer_key").alias("customer"), F.trunc(day, "month").alias("sale_month")
+    ).agg(*amounts)
     again = F.sum("spent").alias("spent"), F.sum("spent_beyond").alias("spent_beyond")
-    months = customers.join(people, "customer_key").groupBy("person_key", "sale_month").agg(*again)
+    # One shuffle brings a person's months together, to be summed up and to find the first.
+    months = customers.join(_members(people), "customer").drop("customer").repartition("person_key")
+    months = months.groupBy("person_key", "sale_month").agg(*again)
     first = F.min("sale_month").over(Window.partitionBy("person_key"))
     cohorts = months.withColumn("cohort_month", first).groupBy("cohort_month", "sale_month").agg(
         F.count("*").alias("active_persons"), total(F.sum("spent"), F.sum("spent_beyond")).alias("revenue")
@@ -110,11 +124,6 @@ class Baskets:
     pairs: DataFrame
 
 
-def _short(key: str) -> Column:
-    """A key's digest of 16 bytes, a quarter of the key: what is joined for every sale."""
-    return F.unhex(F.md5(key))
-
-
 def baskets(fact: DataFrame, people: DataFrame, least_persons: int) -> Baskets:
     """Baskets and pairs of products that at least ``least_persons`` persons both buy.
 
@@ -131,7 +140,7 @@ def baskets(fact: DataFrame, people: DataFrame, least_persons: int) -> Baskets:
 
     number = F.monotonically_increasing_id()
     persons = stored(people.select("person_key").distinct().withColumn("person", number), "persons")
-    members = people.select(_short("customer_key").alias("customer"), "person_key").join(persons, "person_key")
+    members = _members(people).join(persons, "person_key")
     sales = fact.select(_short("customer_key").alias("customer"), _short("product_key").alias("short_key"))
     bought = stored(sales.join(members, "customer").select("person", "short_key").distinct(), "bought")
     keys = fact.select("product_key").distinct().withColumn("short_key", _short("product_key"))

@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -154,6 +155,12 @@ def test_customer_retention(spark, sales):
     assert_same_rows(r.retention_by_cohort(spark, folder).collect(), expected)
 
 
+def test_retention_sends_a_persons_months_once(spark, sales):
+    """Sales are sent by month, customer, person and cohort, the people by customer, and the few cohorts once more."""
+    plan = r.retention_by_cohort(spark, sales[1])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(person_key", plan)) == 1
+
+
 def test_forecast_beats_last_year(spark, data_root):
     """Over the held-out months, errors sum to no more than those of each group's units a year earlier."""
     typed = r.typed(spark, f"{data_root}/sf0.1").select("product_name", "product_category", "sale_date", "sale_quantity").cache()

@@ -22,6 +22,8 @@ LEAST_PERSONS = 5
 RECOMMENDED = 5
 CLOSEST = 20
 POPULAR = 30
+#: More than any date_key, which has eight digits.
+DAYS = 10**8
 
 
 def _with_key(typed: DataFrame, dimension: Dimension) -> DataFrame:
@@ -74,17 +76,24 @@ def _members(people: DataFrame) -> DataFrame:
 
 
 def person_sales(fact: DataFrame, people: DataFrame) -> DataFrame:
-    """Spend, number of orders and first sale of each person."""
-    customers = fact.groupBy("customer_key").agg(
+    """Spend, number of orders and first sale of each person.
+
+    A sale's key and the eight digits of its day are ordered as one number, so that
+    sales are summed up as they are read, without sorting them.
+    """
+    first = F.col("sale_key").cast("decimal(19,0)") * DAYS + F.coalesce("date_key", F.lit(0))
+    customers = fact.groupBy(_short("customer_key").alias("customer")).agg(
         F.sum(exact("sale_total_price")).alias("spent"), F.sum(beyond("sale_total_price")).alias("spent_beyond"),
-        F.count("*").alias("orders"), F.min(F.struct("sale_key", "date_key")).alias("first"),
+        F.count("*").alias("orders"), F.min(first).alias("first"),
     )
-    return customers.join(people, "customer_key").groupBy("person_key").agg(
+    day = F.pmod("first", F.lit(DAYS))
+    return customers.join(_members(people), "customer").groupBy("person_key").agg(
         total(F.sum("spent"), F.sum("spent_beyond")).alias("total_purchase_amount"), F.sum("orders").alias("orders_count"),
         F.min("first").alias("first"),
     ).select(
         "person_key", "total_purchase_amount", "orders_count",
-        F.col("first.sale_key").alias("first_sale_key"), F.col("first.date_key").alias("first_date_key"),
+        ((F.col("first") - day) / DAYS).cast("bigint").alias("first_sale_key"),
+        F.when(day > 0, day).cast("int").alias("first_date_key"),
     )
 
 

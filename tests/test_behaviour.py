@@ -47,6 +47,17 @@ def test_person_sales(spark, sales):
     assert_same_rows(r.sales_per_person(spark, folder).collect(), expected)
 
 
+def test_first_sale_of_a_person(spark):
+    """Made-up sales: the smallest key gives the day, dated or not, and no sale is sorted to find it."""
+    day, big = 20220307, 2**62
+    sales = [("a", -7, day, 1.5), ("a", 3, None, None), ("b", 5, None, 2.0), ("b", 6, day, 0.25), ("c", big, 99991231, None)]
+    fact = spark.createDataFrame(sales, "customer_key string, sale_key bigint, date_key int, sale_total_price double")
+    people = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "customer_key string, person_key bigint")
+    found = r.behaviour.person_sales(fact, people)
+    assert_same_rows(found.collect(), [(1, 1.5, 2, -7, day), (2, 2.25, 2, 5, None), (3, None, 1, big, 99991231)])
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_customer_history(spark, sales):
     rows, folder = sales
     expected = []

@@ -17,6 +17,7 @@ needs no rank does not pay for one.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from starmart.operators.measures import (
 )
 from starmart.operators.ranking import Rank, with_dense_rank, with_dense_ranks
 from starmart.operators.star import Star
-from starmart.sources.tables import keep_rows
+from starmart.sources.tables import at_once, keep_rows
 
 
 def sale_totals(fact: DataFrame, *keys: str) -> DataFrame:
@@ -309,7 +310,6 @@ def build_marts(star: Star, totals: dict[str, DataFrame] | None = None) -> dict[
     stars = {name: replace(star, fact_sales=totals[name]) if totals else star for name in MARTS}
     groups = keep_rows(product_groups(stars["sales_by_products"]))
     shared = {"sales_by_products": groups, "product_quality": groups}
-    return {
-        name: build(stars[name], shared[name]) if name in shared else build(stars[name])
-        for name, build in MARTS.items()
-    }
+    # Ranks take jobs of their own when a mart is built.
+    steps = [partial(build, stars[name], *([shared[name]] if name in shared else [])) for name, build in MARTS.items()]
+    return dict(zip(MARTS, at_once(groups.sparkSession, steps)))

@@ -9,6 +9,8 @@ star table's plan scans only the landing fields it uses.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from starmart.operators.star import (
     dim_date,
     fact_sales,
 )
-from starmart.sources.tables import read_stored, stored_rows, write_table
+from starmart.sources.tables import at_once, read_stored, stored_rows, write_table, write_tables
 
 SOURCE_TABLE = "pet_sales_raw"
 WAREHOUSE_TABLES = STAR_TABLES + MART_NAMES
@@ -45,6 +47,10 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFra
     return spark.createDataFrame(counts, _COUNTS_SCHEMA)
 
 
+def _stored_counts(spark: SparkSession, root: str, names: tuple[str, ...]) -> dict[str, int]:
+    return dict(zip(names, at_once(spark, [partial(stored_rows, spark, root, name) for name in names])))
+
+
 def stored_star(spark: SparkSession, root: str) -> Star:
     """The seven star tables as stored under ``root``."""
     return Star(**{name: read_stored(spark, root, name) for name in STAR_TABLES})
@@ -54,14 +60,13 @@ def write_star(spark: SparkSession, typed: DataFrame, root: str) -> dict[str, in
     """Replace the seven star tables; returns the rows stored in each."""
     for name, df in Star.from_typed(typed).tables().items():
         write_table(df, root, name)
-    return {name: stored_rows(spark, root, name) for name in STAR_TABLES}
+    return _stored_counts(spark, root, STAR_TABLES)
 
 
 def write_marts(spark: SparkSession, root: str) -> dict[str, int]:
     """Replace the six published marts, built from the stored star; returns rows stored."""
-    for name, df in build_marts(stored_star(spark, root)).items():
-        write_table(fill_defaults(df), root, name)
-    return {name: stored_rows(spark, root, name) for name in MART_NAMES}
+    write_tables(spark, {name: fill_defaults(df) for name, df in build_marts(stored_star(spark, root)).items()}, root)
+    return _stored_counts(spark, root, MART_NAMES)
 
 
 def build_star(spark: SparkSession, landing: DataFrame, root: str) -> DataFrame:

@@ -9,9 +9,16 @@ the stopped run survives an overwrite.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_Result = TypeVar("_Result")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -63,6 +70,23 @@ def write_table(df: DataFrame, root: str, name: str, *, mode: str = "overwrite")
     df.write.mode(mode).parquet(table_location(root, name))
 
 
+def at_once(spark: SparkSession, steps: Iterable[Callable[[], _Result]]) -> list[_Result]:
+    """Run steps that don't need each other at the same time; their results in order.
+
+    Most jobs end with a few long tasks or have fewer tasks than there are cores.
+    Jobs of other steps use the cores that are left. If a step fails, so does the
+    call, once the others have ended.
+    """
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
+    """Store each of ``tables`` under its name, replacing it, all at the same time."""
+    at_once(spark, (partial(write_table, df, root, name) for name, df in tables.items()))
+
+
 def stored_rows(spark: SparkSession, root: str, name: str) -> int:
     """Number of rows stored in a table (0 when it does not exist yet)."""
     try:

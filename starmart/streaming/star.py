@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starmart.functions.fill import fill_defaults
 from starmart.plans.incremental import current_marts, merge_batch
 from starmart.schema import LANDING_COLUMNS
-from starmart.sources.tables import write_table
+from starmart.sources.tables import write_tables
 
 
 def merge_stream(stream: DataFrame, root: str, checkpoint: str, marts_root: str | None = None) -> None:
@@ -23,8 +23,8 @@ def merge_stream(stream: DataFrame, root: str, checkpoint: str, marts_root: str
     def merge(batch: DataFrame, _: int) -> None:
         merge_batch(batch.sparkSession, batch, root)
         if marts_root:
-            for name, mart in current_marts(batch.sparkSession, root).items():
-                write_table(fill_defaults(mart), marts_root, name)
+            marts = current_marts(batch.sparkSession, root)
+            write_tables(batch.sparkSession, {name: fill_defaults(mart) for name, mart in marts.items()}, marts_root)
 
     query = (
         stream.select(*LANDING_COLUMNS).writeStream.foreachBatch(merge)

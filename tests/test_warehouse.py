@@ -1,5 +1,6 @@
 """The warehouse jobs: full refresh, rerun, recovery after a stop, late batches."""
 
+import threading
 import uuid
 
 import pytest
@@ -9,6 +10,7 @@ from starmart.operators.marts import MART_NAMES, build_marts
 from starmart.operators.staging import typed_sales, union_batches
 from starmart.operators.star import STAR_TABLES, Star, fact_sales
 from starmart.plans import warehouse
+from starmart.sources import tables as stored_tables
 from starmart.sources.landing import read_landing, table_path
 from starmart.sources.tables import read_stored, shared_dir, write_table
 from tests.helpers import assert_same_rows
@@ -49,6 +51,20 @@ def test_refresh_counts(spark, raw, refreshed):
         assert counts[t] == read_stored(spark, root, t).count()
 
 
+@pytest.mark.parametrize("step, tables", [(warehouse.write_marts, MART_NAMES)])
+def test_tables_are_stored_at_the_same_time(spark, raw, refreshed, monkeypatch, step, tables):
+    """Each write waits until those of all other tables have begun."""
+    begun, write = threading.Barrier(len(tables), timeout=60), stored_tables.write_table
+
+    def waiting(*args, **kwargs):
+        begun.wait()
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(stored_tables, "write_table", waiting)
+    source = [typed_sales(raw)] if step == warehouse.write_star else []
+    assert step(spark, *source, refreshed[0]) == {t: refreshed[1][t] for t in tables}
+
+
 def test_marts_read_the_stored_star(spark, refreshed):
     root, _ = refreshed
     expected = build_marts(warehouse.stored_star(spark, root))

@@ -58,8 +58,7 @@ def stored_star(spark: SparkSession, root: str) -> Star:
 
 def write_star(spark: SparkSession, typed: DataFrame, root: str) -> dict[str, int]:
     """Replace the seven star tables; returns the rows stored in each."""
-    for name, df in Star.from_typed(typed).tables().items():
-        write_table(df, root, name)
+    write_tables(spark, Star.from_typed(typed).tables(), root)
     return _stored_counts(spark, root, STAR_TABLES)
 
 

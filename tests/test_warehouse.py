@@ -51,7 +51,7 @@ def test_refresh_counts(spark, raw, refreshed):
         assert counts[t] == read_stored(spark, root, t).count()
 
 
-@pytest.mark.parametrize("step, tables", [(warehouse.write_marts, MART_NAMES)])
+@pytest.mark.parametrize("step, tables", [(warehouse.write_marts, MART_NAMES), (warehouse.write_star, STAR_TABLES)])
 def test_tables_are_stored_at_the_same_time(spark, raw, refreshed, monkeypatch, step, tables):
     """Each write waits until those of all other tables have begun."""
     begun, write = threading.Barrier(len(tables), timeout=60), stored_tables.write_table

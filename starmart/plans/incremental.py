@@ -102,26 +102,33 @@ def merge_batch(spark: SparkSession, landing: DataFrame, root: str) -> None:
     here = f"version={version}"
     if version > 1:
         known = _facts(spark, root, version - 1).select(F.col("sale_key").alias("raw_id"))
-        landing = landing.join(known, "raw_id", "left_anti")
-    write_table(landing, root, f"new_sales/{here}")
-    new_sales = _stored_parts(spark, root, "new_sales", [version])
-    if version > 1 and new_sales.isEmpty():
-        return
-    typed = typed_sales(new_sales)
+        # Kept, since every table is made of them. The first batch is new as a whole and read where it is.
+        write_table(landing.join(known, "raw_id", "left_anti"), root, f"new_sales/{here}")
+        landing = _stored_parts(spark, root, "new_sales", [version])
+        if landing.isEmpty():
+            return
+    typed = typed_sales(landing)
     older = _parts(version - 1, version - _span(version))
 
     def with_older(rows: DataFrame, name: str) -> DataFrame:
         return rows.unionByName(_stored_parts(spark, root, name, older)) if older else rows
 
-    write_table(fact_sales(typed), root, f"fact_sales/{here}")
-    new_fact = _stored_parts(spark, root, "fact_sales", [version])
-    for name, keys in TOTALS.items():
-        totals = sale_totals(new_fact, *keys)
-        write_table(sale_totals(with_older(totals, name), *keys) if older else totals, root, f"{name}/{here}")
+    def store(tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            write_table(df, root, f"{name}/{here}")
+
+    tables = {"fact_sales": fact_sales(typed)}
     for dim in ENTITY_DIMENSIONS:
         rows = first_sales(typed, dim)
-        write_table(earliest_rows(with_older(rows, dim.name), dim) if older else rows, root, f"{dim.name}/{here}")
-    write_table(with_older(dim_date(typed), "dim_date").dropDuplicates(["date_key"]), root, f"dim_date/{here}")
+        tables[dim.name] = earliest_rows(with_older(rows, dim.name), dim) if older else rows
+    tables["dim_date"] = with_older(dim_date(typed), "dim_date").dropDuplicates(["date_key"])
+    store(tables)
+    new_fact = _stored_parts(spark, root, "fact_sales", [version])
+    totals = {}
+    for name, keys in TOTALS.items():
+        new = sale_totals(new_fact, *keys)
+        totals[name] = sale_totals(with_older(new, name), *keys) if older else new
+    store(totals)
     write_table(spark.range(1).select(F.lit(True).alias("done")), root, f"merged/{here}")
 
 

@@ -22,6 +22,7 @@ Earlier versions stay in place; their folders are the owner's to remove.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ from starmart.operators.star import (
     fact_sales,
     first_sales,
 )
-from starmart.sources.tables import read_stored, table_location, write_table
+from starmart.sources.tables import at_once, read_stored, table_location, write_table
 
 #: So many versions are merged into one.
 STEP = 8
@@ -114,8 +115,10 @@ def merge_batch(spark: SparkSession, landing: DataFrame, root: str) -> None:
         return rows.unionByName(_stored_parts(spark, root, name, older)) if older else rows
 
     def store(tables: dict[str, DataFrame]) -> None:
-        for name, df in tables.items():
-            write_table(df, root, f"{name}/{here}")
+        writes = [partial(write_table, df, root, f"{name}/{here}") for name, df in tables.items()]
+        # The first batch fills the warehouse and is the largest by far. After it, a stop leaves one unfinished table.
+        for together in [writes] if version == 1 else [[write] for write in writes]:
+            at_once(spark, together)
 
     tables = {"fact_sales": fact_sales(typed)}
     for dim in ENTITY_DIMENSIONS:
